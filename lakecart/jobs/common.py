@@ -39,3 +39,26 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     schema = _DECLARED.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
+
+
+_ISO = r"'^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?))?(Z|[+-]\d{2}:\d{2})?$'"
+
+
+def iso8601_sql(col: str) -> str:
+    """DuckDB expression reading ISO-8601 text as a UTC ``TIMESTAMP`` (NULL otherwise).
+
+    Used by the reference SQL of the jobs; the offset is applied by hand so
+    the result does not depend on the SQL session's time zone.
+    """
+    d = f"regexp_extract({col}, {_ISO}, 1)"
+    t = f"regexp_extract({col}, {_ISO}, 2)"
+    o = f"regexp_extract({col}, {_ISO}, 3)"
+    local = (
+        f"try_cast({d} || ' ' || CASE WHEN {t} = '' THEN '00:00:00' "
+        f"WHEN length({t}) = 5 THEN {t} || ':00' ELSE {t} END AS TIMESTAMP)"
+    )
+    minutes = (
+        f"CASE WHEN {o} IN ('', 'Z') THEN 0 ELSE (CASE WHEN {o}[1] = '-' THEN -1 ELSE 1 END) "
+        f"* (CAST({o}[2:3] AS INTEGER) * 60 + CAST({o}[5:6] AS INTEGER)) END"
+    )
+    return f"(CASE WHEN regexp_full_match({col}, {_ISO}) THEN {local} - to_minutes({minutes}) END)"

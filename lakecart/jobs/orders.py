@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakecart.jobs.common import RUN_TS, load, table_path
+from lakecart.jobs.common import RUN_TS, iso8601_sql, load, table_path
 from lakecart.operators import baskets, orders, reports
 from lakecart.plans.curation import curate_orders as run_curation
 from lakecart.plans.curation import read_curated
@@ -19,24 +19,12 @@ from lakecart.sources.sinks import write_jsonl
 
 # Scored orders in SQL: strict ISO-8601 reading with the offset applied by
 # hand, then the same derived columns as transform_orders.
-SCORED_ORDERS_CTE = r"""
-WITH parts AS (
+SCORED_ORDERS_CTE = """
+WITH ts AS (
   SELECT *,
-    regexp_extract(order_date, '^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?))?(Z|[+-]\d{2}:\d{2})?$', 1) AS d_,
-    regexp_extract(order_date, '^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?))?(Z|[+-]\d{2}:\d{2})?$', 2) AS t_,
-    regexp_extract(order_date, '^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?))?(Z|[+-]\d{2}:\d{2})?$', 3) AS o_,
-    regexp_full_match(order_date, '^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?))?(Z|[+-]\d{2}:\d{2})?$') AS ok_
-  FROM raw_orders
-), ts AS (
-  SELECT * EXCLUDE (d_, t_, o_, ok_),
-    CASE WHEN ok_ THEN
-      try_cast(d_ || ' ' || CASE WHEN t_ = '' THEN '00:00:00' WHEN length(t_) = 5 THEN t_ || ':00' ELSE t_ END AS TIMESTAMP)
-      - to_minutes(CASE WHEN o_ IN ('', 'Z') THEN 0
-                        ELSE (CASE WHEN o_[1] = '-' THEN -1 ELSE 1 END)
-                             * (CAST(o_[2:3] AS INTEGER) * 60 + CAST(o_[5:6] AS INTEGER)) END)
-    END AS order_timestamp,
+    """ + iso8601_sql("order_date") + """ AS order_timestamp,
     subtotal + tax + shipping_cost - discount AS order_total
-  FROM parts
+  FROM raw_orders
 ), scored AS (
   SELECT * EXCLUDE (order_timestamp, order_total),
     order_timestamp,

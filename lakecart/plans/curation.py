@@ -24,7 +24,7 @@ from lakecart.operators.orders import (
     transform_orders,
 )
 from lakecart.schemas import SCORED_ORDER, SCORED_ORDER_COLUMNS
-from lakecart.sources.sinks import overwrite_partitions
+from lakecart.sources.sinks import overwrite_partitions, rebalanced
 
 ORDER_BANDS = [label for _, label in ORDER_SIZE_BANDS] + [ORDER_SIZE_TOP]
 
@@ -64,7 +64,7 @@ def curate_orders(
         *[F.count_if(F.col("order_category") == b).alias(f"band_{b}") for b in ORDER_BANDS],
     )
     (
-        orders_accepted(observed)
+        rebalanced(orders_accepted(observed), partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*partition_cols)

@@ -15,6 +15,20 @@ from pyspark.sql import functions as F
 from lakecart.sources.readers import CSV_OPTIONS
 
 
+def rebalanced(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    Without this every task writes its own file into every partition it
+    touches (tasks x partitions small files).  The rebalance hint shuffles
+    rows by the partition columns and lets adaptive execution split a
+    partition that is too large (a busy day) and merge small ones, so each
+    partition gets a few files of the advisory size.
+    """
+    if not partition_cols:
+        return df
+    return df.hint("rebalance", *partition_cols)
+
+
 def write_jsonl(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write rows as JSON lines; NULL fields are omitted from each object."""
     df.write.mode(mode).option("ignoreNullFields", "true").json(path)
@@ -48,7 +62,7 @@ def replace_partitioned(
     itself, so the data is not scanned a second time.
     """
     written = Observation("rows_written")
-    observed = df.observe(written, F.count(F.lit(1)).alias("rows"))
+    observed = rebalanced(df.observe(written, F.count(F.lit(1)).alias("rows")), partition_cols)
     (
         observed.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
@@ -73,12 +87,12 @@ def append_rejects(rejects: DataFrame, root: str, date_col: str = "drop_date") -
     writes nothing.  Appending the same run twice doubles its rows: callers
     that rerun a date use :func:`overwrite_partitions` instead.
     """
-    rejects.write.mode("append").partitionBy(date_col).parquet(root)
+    rebalanced(rejects, [date_col]).write.mode("append").partitionBy(date_col).parquet(root)
 
 
 def append_batch(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> None:
     """Append a cleaned batch; rows already present are never touched."""
-    writer = df.write.mode("append")
+    writer = rebalanced(df, partition_cols).write.mode("append")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(path)
@@ -87,7 +101,8 @@ def append_batch(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Replace only the partitions present in ``df``; all other partitions stay untouched."""
     (
-        df.write.mode("overwrite")
+        rebalanced(df, partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
