@@ -105,7 +105,7 @@ def check_value_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 CHECK_DUPLICATES_SQL = """
 WITH v AS (SELECT *, count(*) AS c FROM raw_orders GROUP BY ALL)
 SELECT order_id, CAST(sum(c) AS BIGINT) AS copies, count(*) AS versions,
-       max(drop_date) AS survivor_drop_date, arg_max(order_status, drop_date) AS survivor_status
+       max(drop_date) AS survivor_drop_date, max({'d': drop_date, 's': order_status}).s AS survivor_status
 FROM v GROUP BY order_id HAVING sum(c) >= 2"""
 
 

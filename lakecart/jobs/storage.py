@@ -29,7 +29,9 @@ def upsert_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 ORDERS_WITH_LATEST_STATUS_SQL = SCORED_ORDERS_CTE + """, merged AS (
-  SELECT order_id, arg_max(order_status, drop_date) AS order_status FROM accepted GROUP BY order_id
+  SELECT order_id, max({'d': drop_date, 'cn': customer_id IS NOT NULL, 'c': coalesce(customer_id, ''),
+                       'dn': order_date IS NOT NULL, 'o': coalesce(order_date, ''), 's': order_status}).s AS order_status
+  FROM accepted GROUP BY order_id
 ), upd AS (
   SELECT DISTINCT update_id, order_id, order_status, ts FROM order_updates WHERE order_status IS NOT NULL
 ), latest AS (

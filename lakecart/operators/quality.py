@@ -368,7 +368,8 @@ def check_value_range(df: DataFrame, bounds: Mapping[str, tuple[float, float]] =
 def check_duplicates(df: DataFrame, key: str = "order_id", version_col: str = "drop_date", label_col: str = "order_status") -> DataFrame:
     """Keys on two or more rows: copies, distinct versions, and the surviving version.
 
-    The survivor is the row with the greatest ``version_col``.  Exact copies
+    The survivor is the row with the greatest ``version_col`` (among
+    different rows tied there, the greatest label, so reruns agree).  Exact copies
     are collapsed first (one shuffle on the whole row, partial-aggregated),
     then versions are counted per key.
     """
@@ -378,9 +379,9 @@ def check_duplicates(df: DataFrame, key: str = "order_id", version_col: str = "d
         .agg(
             F.sum("__copies").alias("copies"),
             F.count(F.lit(1)).alias("versions"),
-            F.max(version_col).alias(f"survivor_{version_col}"),
-            F.max_by(F.col(label_col), F.col(version_col)).alias("survivor_status"),
+            F.max(F.struct(F.col(version_col), F.col(label_col))).alias("__survivor"),
         )
+        .withColumns({f"survivor_{version_col}": F.col(f"__survivor.{version_col}"), "survivor_status": F.col(f"__survivor.{label_col}")})
         .filter(F.col("copies") >= 2)
         .select(key, "copies", "versions", f"survivor_{version_col}", "survivor_status")
     )
