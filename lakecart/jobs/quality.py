@@ -29,12 +29,17 @@ UNION ALL SELECT 'references', 'customer_id', unknown_customers, unknown_custome
 UNION ALL SELECT 'business_rule', 'tax', tax_off, tax_off = 0 FROM m"""
 
 
-def check_orders_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The scheduled quality report of a curated order batch, written next to the run."""
+def check_orders_batch(spark: SparkSession, tables_dir: str, fail_on_error: bool = False) -> DataFrame:
+    """The scheduled quality report of a curated order batch, written next to the run.
+
+    With ``fail_on_error`` a failed check raises ``QualityCheckFailed`` after
+    the report is written, so a scheduler marks the run failed.
+    """
     report = quality.check_orders_batch(scored_orders(spark, tables_dir), load(spark, tables_dir, "shoppers"))
     out = work_dir(spark, "orders-batch-checks")
     report.coalesce(1).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    written = spark.read.parquet(out)
+    return quality.require_passed(written) if fail_on_error else written
 
 
 CHECK_CUSTOMER_360_SQL = CUSTOMER_360_CTE + """, ids AS (
@@ -64,11 +69,15 @@ UNION ALL SELECT 'segment_values', 'customer_segment', bad_segments, bad_segment
 UNION ALL SELECT 'churn_values', 'churn_risk_score', bad_churn, bad_churn = 0 FROM m"""
 
 
-def check_customer_360(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate the customer 360 build against shoppers and accepted orders."""
-    return quality.check_customer_360(
+def check_customer_360(spark: SparkSession, tables_dir: str, fail_on_error: bool = False) -> DataFrame:
+    """Validate the customer 360 build against shoppers and accepted orders.
+
+    With ``fail_on_error`` a failed check raises ``QualityCheckFailed``.
+    """
+    report = quality.check_customer_360(
         customer_360_table(spark, tables_dir), load(spark, tables_dir, "shoppers"), accepted_orders(spark, tables_dir)
     )
+    return quality.require_passed(report) if fail_on_error else report
 
 
 def check_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
