@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from lakecart.schemas import RAW_ORDER
 
@@ -65,24 +65,36 @@ def read_jsonl(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 # Options that let any text survive a CSV round trip: quoted fields may hold
-# separators, quotes and line breaks; NULL and empty text stay distinct.
+# separators, quotes and line breaks; padding is kept.  NULL is written as
+# an unquoted empty field and empty text as a quoted one (""), and each
+# reads back as itself.
 CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": None,
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
 
 
+# A quoted empty field reads as this marker and is turned back into empty
+# text; Spark would otherwise read it as NULL, like an unquoted empty field.
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV with a header and a declared schema."""
-    reader = spark.read.schema(schema)
+    """Read CSV with a header and a declared schema; NULL and empty text stay apart."""
+    reader = spark.read.schema(schema).option("emptyValue", _EMPTY_MARK)
     for key, value in CSV_OPTIONS.items():
-        if value is not None:
-            reader = reader.option(key, value)
-    return reader.csv(path)
+        reader = reader.option(key, value)
+    df = reader.csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )

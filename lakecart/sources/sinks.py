@@ -38,9 +38,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a flat table as CSV with a header; any text survives the round trip."""
     writer = df.write.mode(mode)
     for key, value in CSV_OPTIONS.items():
-        if value is not None:
-            writer = writer.option(key, value)
-    writer.option("quoteAll", "false").csv(path)
+        writer = writer.option(key, value)
+    writer.option("emptyValue", '""').csv(path)
 
 
 def write_columnar(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
