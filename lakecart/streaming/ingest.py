@@ -6,13 +6,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from lakecart.functions.timeparse import parse_iso8601, utc_date
 from lakecart.operators.clickstream import clickstream_daily
 from lakecart.operators.orders import orders_accepted, orders_rejected, transform_orders
 from lakecart.schemas import CLICK_EVENT, RAW_ORDER
-from lakecart.streaming.sinks import batch_folder, update_log_writer
+from lakecart.streaming.sinks import BATCH_COLUMN, batch_folder, update_log_writer
 
 # Micro-batch interval of the topic streams.
 TOPIC_TRIGGER = "10 seconds"
@@ -180,30 +181,70 @@ def run_update_stream(aggregated: DataFrame, log_path: str, checkpoint: str, ava
     return _trigger(writer, available_now, TOPIC_TRIGGER).start()
 
 
+def first_received_batch(batch: DataFrame, key: str = "event_id", order_col: str = "received_at") -> DataFrame:
+    """One row per key within a batch: the earliest by ``order_col`` (a partial aggregate).
+
+    Rows received at the same instant are told apart by their other columns
+    in order, NULL first, so every run keeps the same row.
+    """
+    cols = [order_col] + [c for c in batch.columns if c not in (key, order_col)]
+    earliest = batch.groupBy(key).agg(F.min(F.struct(*[F.col(c) for c in cols])).alias("__row"))
+    return earliest.select(key, *[F.col(f"__row.{c}").alias(c) for c in cols]).select(*batch.columns)
+
+
+def _written(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def append_events_once(
     events: DataFrame,
     path: str,
     checkpoint: str,
-    delay: str = "1 hour",
+    retention_days: int = 7,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append click events to a folder partitioned by arrival day, each event id once.
 
-    Redelivered ids are dropped by state kept for ``delay`` of arrival time;
-    the file sink's commit log makes the output exactly once across restarts.
+    Each micro-batch keeps the first-received row of every id, drops ids
+    already written in the last ``retention_days`` of arrival days (read
+    from the output itself, pruned to those day folders, event ids only),
+    and writes the rest below ``received_date=<day>/batch_id=<n>``.  A
+    retried batch replaces exactly its own folders, so the output holds
+    every event once across restarts.  Read it with :func:`read_appended`.
     """
-    deduped = events.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["event_id"])
-    laid_out = deduped.withColumn("received_date", utc_date("received_at"))
-    writer = (
-        laid_out.writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("received_date")
-        .outputMode("append")
-    )
+    spark = events.sparkSession
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        first = first_received_batch(batch).withColumn("received_date", utc_date("received_at"))
+        earliest = first.agg(F.min("received_date")).first()[0]
+        if earliest is None:
+            return
+        new = first
+        previous = _written(spark, path)
+        if previous is not None:
+            horizon = earliest - dt.timedelta(days=retention_days)
+            seen = previous.filter((F.col("received_date") >= F.lit(horizon)) & (F.col(BATCH_COLUMN) < batch_id)).select("event_id")
+            new = first.join(seen, "event_id", "left_anti")
+        (
+            new.withColumn(BATCH_COLUMN, F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("received_date", BATCH_COLUMN)
+            .parquet(path)
+        )
+
+    writer = events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, TOPIC_TRIGGER).start()
 
 
+def read_appended(spark: SparkSession, path: str) -> DataFrame:
+    """The events written by :func:`append_events_once`, with their ``received_date``."""
+    return spark.read.parquet(path).drop(BATCH_COLUMN)
+
+
 def maintain_daily_rollup(
     events: DataFrame,
     store_path: str,

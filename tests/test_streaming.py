@@ -108,8 +108,10 @@ def test_exactly_once_append_survives_restart(spark, sf001, scratch):
     run()
     clicks.filter("received_at >= '2025-10-01'").coalesce(2).write.parquet(f"{scratch}/in/b")
     run()
-    out = spark.read.parquet(f"{scratch}/out")
+    out = ingest.read_appended(spark, f"{scratch}/out")
     assert out.count() == out.select("event_id").distinct().count() == clicks.select("event_id").distinct().count()
+    first = clicks.groupBy("event_id").agg(F.min("received_at").alias("received_at"))
+    assert out.select("event_id", "received_at").exceptAll(first).count() == 0
 
 
 def test_daily_rollup_stream_equals_batch(spark, sf001, scratch):
