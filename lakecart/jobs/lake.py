@@ -6,7 +6,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakecart.jobs.common import AS_OF, load
 from lakecart.operators import governance, quality

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecart.jobs.common import load, table_path
+from lakecart.jobs.common import load
 from lakecart.jobs.orders import SCORED_ORDERS_CTE, accepted_orders, scored_orders
 from lakecart.operators.merge import apply_status_updates, merge_latest, with_current_status
 from lakecart.operators.orders import orders_rejected
 from lakecart.plans.curation import read_curated
-from lakecart.schemas import CUSTOMER, CUSTOMER_COLUMNS, PRODUCT, RAW_ORDER, RAW_ORDER_COLUMNS, SCORED_ORDER_COLUMNS
-from lakecart.session import configure, work_dir
+from lakecart.functions.timeparse import utc_date
+from lakecart.schemas import CUSTOMER, CUSTOMER_COLUMNS, PRODUCT, RAW_ORDER, RAW_ORDER_COLUMNS
+from lakecart.session import work_dir
 from lakecart.sources import readers, sinks
 
 
@@ -134,8 +135,6 @@ def sink_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sink_bucketed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Click events as a table partitioned by event day and bucketed on customer id."""
     clicks = load(spark, tables_dir, "clickstream")
-    from lakecart.functions.timeparse import utc_date
-
     laid_out = clicks.withColumn("event_date", utc_date("received_at"))
     out = work_dir(spark, "clicks-bucketed")
     name = "lakecart_clicks_" + out.rsplit("-", 1)[-1]

@@ -16,22 +16,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_RANGE_PARTITIONS = 200
-
-
 def exact_percentiles(
     df: DataFrame,
     group: str,
     value: str,
     probs: Sequence[float],
-    partitions: int = _RANGE_PARTITIONS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Per group, the percentiles ``probs`` of ``value`` by linear interpolation.
 
     The percentile at ``p`` sits at position ``p * (n - 1)`` of the sorted
     non-NULL values (0-based), interpolating between its two neighbours.
     Returns ``group`` plus one column ``p<100*p>`` per probability.
+    ``partitions`` (default: the session's shuffle partitions) sets how many
+    ranges the values are cut into.
     """
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     values = df.select(F.col(group).alias("g"), F.col(value).alias("v")).filter(F.col("v").isNotNull())
     ordered = (
         values.repartitionByRange(partitions, "g", "v")

@@ -254,11 +254,13 @@ def maintain_daily_rollup(
 ) -> StreamingQuery:
     """Keep the daily per-customer click rollup current from the event stream.
 
-    Each micro-batch appends its events to an event store (one folder per
-    batch, replaced on retry), then recomputes only the customer-days the
-    batch touched from all stored events of those days, and logs the new
-    rows.  The result is exact whatever the batch boundaries, late events
-    included.
+    Each micro-batch appends its events to an event store laid out by
+    event day and batch (a retried batch replaces its own folders), then
+    recomputes only the customer-days the batch touched from all stored
+    events of those days, and logs the new rows.  Only the touched days'
+    folders are read, so a batch costs what its days hold, not the whole
+    history.  The result is exact whatever the batch boundaries, late
+    events included.
     """
     spark = events.sparkSession
 
@@ -266,11 +268,27 @@ def maintain_daily_rollup(
         timed = batch.withColumn("event_time", parse_iso8601("timestamp")).filter(
             F.col("event_time").isNotNull() & F.col("customer_id").isNotNull()
         )
-        stored = timed.drop("event_time").withColumn("event_date", utc_date(parse_iso8601("timestamp")))
-        stored.write.mode("overwrite").parquet(batch_folder(store_path, batch_id))
-        touched = spark.read.parquet(batch_folder(store_path, batch_id)).select("customer_id", "event_date").distinct()
-        history = spark.read.parquet(store_path).filter(F.col("batch_id") <= batch_id)
-        affected = history.join(touched, ["customer_id", "event_date"], "left_semi").drop("batch_id", "event_date")
+        stored = (
+            timed.drop("event_time")
+            .withColumn("event_date", utc_date(parse_iso8601("timestamp")))
+            .withColumn(BATCH_COLUMN, F.lit(batch_id))
+        )
+        (
+            stored.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("event_date", BATCH_COLUMN)
+            .parquet(store_path)
+        )
+        fresh = spark.read.parquet(store_path).filter(F.col(BATCH_COLUMN) == batch_id)
+        touched = fresh.select("customer_id", "event_date").distinct()
+        # The days a batch touches: bounded by the span of its event times.
+        days = [r["event_date"] for r in fresh.select("event_date").distinct().collect()]
+        if not days:
+            return
+        history = spark.read.parquet(store_path).filter(
+            F.col("event_date").isin(days) & (F.col(BATCH_COLUMN) <= batch_id)
+        )
+        affected = history.join(touched, ["customer_id", "event_date"], "left_semi").drop(BATCH_COLUMN, "event_date")
         clickstream_daily(affected).write.mode("overwrite").parquet(batch_folder(daily_log_path, batch_id))
 
     writer = events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakecart.jobs.common import load
 from lakecart.operators.clickstream import clickstream_daily
 from lakecart.operators.orders import orders_accepted, transform_orders
-from lakecart.schemas import CLICK_COLUMNS, CLICK_EVENT, ORDER_UPDATE, RAW_ORDER
+from lakecart.schemas import CLICK_EVENT, ORDER_UPDATE, RAW_ORDER
 from lakecart.streaming import ingest
 from lakecart.streaming.sinks import read_update_log
 
