@@ -140,6 +140,25 @@ def flatten_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.flatten_order_items(load(spark, tables_dir, "raw_orders"))
 
 
+NEST_ORDERS_SQL = """
+WITH lines AS (
+  SELECT DISTINCT order_id, drop_date, CAST(pos AS INTEGER) AS line_no, item.product_id, item.product_name,
+         item.category, item.quantity, item.unit_price, item.discount_pct
+  FROM (SELECT order_id, drop_date, unnest(items) AS item, unnest(generate_series(1, len(items))) AS pos
+        FROM raw_orders WHERE len(items) > 0)
+), baskets AS (
+  SELECT order_id, drop_date,
+         list(struct_pack(product_id := product_id, product_name := product_name, category := category,
+                          quantity := quantity, unit_price := unit_price, discount_pct := discount_pct)
+              ORDER BY line_no, product_id NULLS FIRST, product_name NULLS FIRST, category NULLS FIRST,
+                       quantity NULLS FIRST, unit_price NULLS FIRST, discount_pct NULLS FIRST) AS items
+  FROM lines GROUP BY order_id, drop_date
+), headers AS (SELECT DISTINCT * EXCLUDE (items) FROM raw_orders)
+SELECT h.order_id, h.customer_id, h.order_date, h.order_status, coalesce(b.items, []) AS items, h.subtotal, h.tax,
+       h.shipping_cost, h.discount, h.shipping_address, h.payment_method, h.source, h.drop_date
+FROM headers h LEFT JOIN baskets b ON h.order_id = b.order_id AND h.drop_date = b.drop_date"""
+
+
 def nest_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nested orders rebuilt from distinct flat headers and distinct flat lines."""
     raw = load(spark, tables_dir, "raw_orders")

@@ -4,12 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakecart.jobs.common import load, table_path
 from lakecart.jobs.customers import CUSTOMER_360_CTE, customer_360_table
 from lakecart.jobs.orders import SCORED_ORDERS_CTE, accepted_orders, scored_orders
 from lakecart.operators import quality
 from lakecart.operators.baskets import flatten_order_items
+from lakecart.schemas import (
+    ORDER_ITEM_REQUIRED,
+    ORDER_REQUIRED,
+    ORDER_STATUSES,
+    PAYMENT_METHODS,
+    RAW_ORDER,
+    RAW_ORDER_COLUMNS,
+)
 from lakecart.session import configure, work_dir
 
 CHECK_ORDERS_BATCH_SQL = SCORED_ORDERS_CTE + """, m AS (
@@ -80,6 +89,44 @@ def check_customer_360(spark: SparkSession, tables_dir: str, fail_on_error: bool
     return quality.require_passed(report) if fail_on_error else report
 
 
+def _duck_type(data_type: T.DataType) -> str:
+    """DuckDB's spelling of a contract type, as its information schema prints it."""
+    if isinstance(data_type, T.ArrayType):
+        return _duck_type(data_type.elementType) + "[]"
+    if isinstance(data_type, T.StructType):
+        return "STRUCT(" + ", ".join(f"{f.name} {_duck_type(f.dataType)}" for f in data_type.fields) + ")"
+    return {"string": "VARCHAR", "double": "DOUBLE", "int": "INTEGER", "bigint": "BIGINT", "date": "DATE"}[
+        data_type.simpleString()
+    ]
+
+
+CHECK_SCHEMA_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT 'type' AS \"check\", '{f.name}' AS \"column\", "
+        f"CAST(CASE WHEN count(*) FILTER (WHERE data_type = '{_duck_type(f.dataType)}') = 1 THEN 0 ELSE 1 END AS DOUBLE) AS observed, "
+        f"count(*) FILTER (WHERE data_type = '{_duck_type(f.dataType)}') = 1 AS passed "
+        f"FROM information_schema.columns WHERE table_name = 'raw_orders' AND column_name = '{f.name}'"
+        for f in RAW_ORDER.fields
+    ]
+    + [
+        f"SELECT 'required', '{c}', CAST(count(*) FILTER (WHERE {c} IS NULL) AS DOUBLE), "
+        f"count(*) FILTER (WHERE {c} IS NULL) = 0 FROM raw_orders"
+        for c in ORDER_REQUIRED
+    ]
+    + [
+        "SELECT 'required', 'items.fields', CAST(count(*) AS DOUBLE), count(*) = 0 FROM raw_orders "
+        "WHERE len(list_filter(items, lambda x: x IS NULL OR "
+        + " OR ".join(f"x.{f} IS NULL" for f in ORDER_ITEM_REQUIRED)
+        + ")) > 0"
+    ]
+    + [
+        f"SELECT 'enum', '{c}', CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN ({', '.join(repr(v) for v in allowed)})) AS DOUBLE), "
+        f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN ({', '.join(repr(v) for v in allowed)})) = 0 FROM raw_orders"
+        for c, allowed in (("order_status", ORDER_STATUSES), ("payment_method", PAYMENT_METHODS))
+    ]
+)
+
+
 def check_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw orders, read with the file's own schema, checked against the order contract."""
     configure(spark)
@@ -101,6 +148,28 @@ def check_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_row_count(scored_orders(spark, tables_dir))
 
 
+CHECK_NULL_RATE_SQL = "\nUNION ALL\n".join(
+    f"SELECT 'null_rate' AS \"check\", '{c}' AS \"column\", count(*) FILTER (WHERE {c} IS NULL) / count(*) AS observed, "
+    f"count(*) FILTER (WHERE {c} IS NULL) / count(*) <= {quality.ORDER_NULL_LIMITS.get(c, 0.0)} AS passed FROM raw_orders"
+    for c in RAW_ORDER_COLUMNS
+)
+
+CHECK_VALUE_RANGE_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT 'value_range' AS \"check\", '{c}' AS \"column\", "
+        f"CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND NOT ({c} BETWEEN {lo} AND {hi})) AS DOUBLE) AS observed, "
+        f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT ({c} BETWEEN {lo} AND {hi})) = 0 AS passed FROM raw_orders"
+        for c, (lo, hi) in quality.ORDER_VALUE_BOUNDS.items()
+        if "." not in c
+    ]
+    + [
+        "SELECT 'value_range', 'items.quantity', CAST(count(*) AS DOUBLE), count(*) = 0 FROM "
+        "(SELECT unnest(items) AS item FROM raw_orders WHERE len(items) > 0) "
+        "WHERE item.quantity IS NOT NULL AND NOT (item.quantity BETWEEN 1 AND 100)"
+    ]
+)
+
+
 def check_null_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL share per raw order column against its limit."""
     return quality.check_null_rate(load(spark, tables_dir, "raw_orders"))
@@ -221,6 +290,27 @@ def check_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_distribution(batch, baseline, "order_category", 0.1)
 
 
+def _profile_sql(position: int, field: T.StructField) -> str:
+    c = field.name
+    numeric = isinstance(field.dataType, T.NumericType)
+    dated = isinstance(field.dataType, T.DateType)
+    texty = isinstance(field.dataType, T.StringType) or dated
+    as_text = f"strftime({c}, '%Y-%m-%d')" if dated else c
+    nums = (
+        f"CAST(min({c}) AS DOUBLE) AS min_num, CAST(max({c}) AS DOUBLE) AS max_num, avg({c}) AS mean"
+        if numeric
+        else "NULL::DOUBLE AS min_num, NULL::DOUBLE AS max_num, NULL::DOUBLE AS mean"
+    )
+    texts = f"min({as_text}) AS min_text, max({as_text}) AS max_text" if texty else "NULL::VARCHAR AS min_text, NULL::VARCHAR AS max_text"
+    return (
+        f"SELECT '{c}' AS column_name, {position} AS position, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+        f"{nums}, {texts} FROM raw_orders"
+    )
+
+
+PROFILE_COLUMNS_SQL = "\nUNION ALL\n".join(_profile_sql(i + 1, f) for i, f in enumerate(RAW_ORDER.fields))
+
+
 def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL count, range and mean of each raw order column."""
     return quality.profile_columns(load(spark, tables_dir, "raw_orders"), 50)
