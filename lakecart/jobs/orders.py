@@ -276,6 +276,12 @@ def sales_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+ORDERS_SAMPLE_SQL = (
+    "SELECT " + ", ".join(RAW_ORDER_COLUMNS) + " FROM raw_orders "
+    "ORDER BY order_id NULLS LAST, drop_date NULLS LAST, order_status NULLS LAST LIMIT 100"
+)
+
+
 def orders_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 100 orders by order id, written as a JSON lines sample and read back."""
     sample = reports.orders_sample(load(spark, tables_dir, "raw_orders"), 100)

@@ -89,6 +89,9 @@ def sink_columnar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orc.unionByName(parquet)
 
 
+SINK_REPLACE_PARTITIONED_SQL = SCORED_ORDERS_CTE + "SELECT * FROM accepted"
+
+
 def sink_replace_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted orders as a year/month partitioned table, replaced twice; read back."""
     out = work_dir(spark, "curated-partitioned")
@@ -113,6 +116,9 @@ def sink_replace_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(name).select(*CUSTOMER_COLUMNS)
 
 
+SINK_REJECTS_SQL = SCORED_ORDERS_CTE + "SELECT * FROM rejected"
+
+
 def sink_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected orders appended below one folder per drop date; read back."""
     out = work_dir(spark, "rejects")
@@ -120,6 +126,9 @@ def sink_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_curated(spark, out)
 
 
+SINK_APPEND_SQL = SCORED_ORDERS_CTE + "SELECT * FROM accepted"
+
+
 def sink_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted orders appended one drop-date batch at a time, in drop-date order.
 
@@ -132,6 +141,9 @@ def sink_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_curated(spark, out)
 
 
+SINK_BUCKETED_SQL = "SELECT *, CAST(received_at AS DATE) AS event_date FROM clickstream"
+
+
 def sink_bucketed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Click events as a table partitioned by event day and bucketed on customer id."""
     clicks = load(spark, tables_dir, "clickstream")
