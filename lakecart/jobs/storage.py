@@ -22,6 +22,14 @@ def upserted_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_latest(empty, accepted, "order_id", "drop_date")
 
 
+UPSERT_ORDERS_SQL = SCORED_ORDERS_CTE + """
+SELECT DISTINCT ON (order_id) * FROM accepted
+ORDER BY order_id, drop_date DESC, customer_id DESC NULLS LAST, order_date DESC NULLS LAST,
+         order_status DESC NULLS LAST, items DESC NULLS LAST, subtotal DESC NULLS LAST, tax DESC NULLS LAST,
+         shipping_cost DESC NULLS LAST, discount DESC NULLS LAST, shipping_address DESC NULLS LAST,
+         payment_method DESC NULLS LAST, source DESC NULLS LAST"""
+
+
 def upsert_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted orders merged by order id, each order's latest delivered version kept."""
     out = work_dir(spark, "upsert-orders")
