@@ -38,6 +38,33 @@ def clear_partitions(spark: SparkSession, table: str, column: str, values: Seque
         spark.catalog.dropTempView(view)
 
 
+def replace_date_range(
+    spark: SparkSession,
+    table: str,
+    batch: DataFrame,
+    column: str,
+    start: dt.date,
+    end: dt.date,
+) -> None:
+    """Make the ``[start, end]`` partitions of a catalog table hold exactly ``batch``.
+
+    The batch's partitions are replaced by dynamic overwrite; dates in the
+    range that still hold rows but got none in the batch are emptied.
+    Dates outside the range are never touched.
+    """
+    in_range = F.col(column).between(F.lit(start), F.lit(end))
+    cols = spark.table(table).columns
+    rebalanced(batch.select(*cols), [column]).write.option("partitionOverwriteMode", "dynamic").insertInto(
+        table, overwrite=True
+    )
+    present = spark.table(table).filter(in_range).select(column).distinct()
+    fresh = batch.select(column).distinct()
+    # Dates still holding rows that the batch did not produce: bounded by
+    # the days in the range.
+    stale = [r[column] for r in present.join(fresh, column, "left_anti").collect()]
+    clear_partitions(spark, table, column, stale)
+
+
 def backfill_orders(
     spark: SparkSession,
     raw: DataFrame,
@@ -56,16 +83,7 @@ def backfill_orders(
     end_d = dt.date.fromisoformat(str(end))
     in_range = F.col("drop_date").between(F.lit(start_d), F.lit(end_d))
     batch = orders_accepted(transform_orders(raw.filter(in_range), run_ts))
-    cols = spark.table(table).columns
-    rebalanced(batch.select(*cols), ["drop_date"]).write.option("partitionOverwriteMode", "dynamic").insertInto(
-        table, overwrite=True
-    )
-    present = spark.table(table).filter(in_range).select("drop_date").distinct()
-    fresh = batch.select("drop_date").distinct()
-    # Dates still holding rows that the batch did not produce: bounded by
-    # the days in the range.
-    stale = [r["drop_date"] for r in present.join(fresh, "drop_date", "left_anti").collect()]
-    clear_partitions(spark, table, "drop_date", stale)
+    replace_date_range(spark, table, batch, "drop_date", start_d, end_d)
 
 
 def tax_fix(rate: float = 0.08) -> Callable[[DataFrame], DataFrame]:
