@@ -112,13 +112,15 @@ def ingest_click_topic(
     )
 
 
-def windowed_click_counts(events: DataFrame, delay_hours: int = 1) -> DataFrame:
+def windowed_click_counts(events: DataFrame, delay_hours: int = 1, copy_window_hours: int = 24) -> DataFrame:
     """Events per customer and UTC day; an event arriving over ``delay_hours`` after its day closed is late.
 
     Lateness is judged per event from its own arrival time, so the counts do
     not depend on where micro-batches happen to split.  Exact copies are
-    dropped with state bounded by a watermark on the arrival time: the
-    stream arrives in that order and copies arrive together.
+    dropped with state bounded by a watermark on the arrival time, kept for
+    ``copy_window_hours``: the stream arrives in arrival-time order and
+    copies arrive together, so only a row more than that behind rows
+    already processed would be dropped by the watermark.
     """
     timed = (
         events.withColumn("event_time", parse_iso8601("timestamp"))
@@ -127,7 +129,7 @@ def windowed_click_counts(events: DataFrame, delay_hours: int = 1) -> DataFrame:
         .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 DAY"))
         .filter(F.col("received_at") <= F.col("window_end") + F.expr(f"INTERVAL {int(delay_hours)} HOURS"))
     )
-    distinct = timed.withWatermark("received_at", f"{int(delay_hours)} hours").dropDuplicates(
+    distinct = timed.withWatermark("received_at", f"{int(copy_window_hours)} hours").dropDuplicates(
         [c for c in CLICK_EVENT.fieldNames()]
     )
     return distinct.groupBy("customer_id", "window_start", "window_end").agg(F.count(F.lit(1)).alias("events"))

@@ -64,14 +64,14 @@ def test_windowed_counts_drop_late_events_and_copies(spark, scratch):
         _click("E5", "C2", "2026-06-02T01:00:00Z", t(26)),
         _click("E6", None, "2026-06-02T01:00:00Z", t(26)),  # anonymous: left out
     ]
-    spark.createDataFrame(first, CLICK_EVENT).write.parquet(f"{scratch}/in/a")
+    spark.createDataFrame(first, CLICK_EVENT).coalesce(1).write.parquet(f"{scratch}/in/a")
 
     def run():
         events = spark.readStream.schema(CLICK_EVENT).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in/*/")
         _wait(ingest.run_update_stream(ingest.windowed_click_counts(events, 1), f"{scratch}/log", f"{scratch}/ckpt"))
 
     run()
-    spark.createDataFrame(second, CLICK_EVENT).write.parquet(f"{scratch}/in/b")
+    spark.createDataFrame(second, CLICK_EVENT).coalesce(1).write.parquet(f"{scratch}/in/b")
     run()
     got = {(r["customer_id"], r["window_start"].astimezone(UTC).day): r["events"]
            for r in read_update_log(spark, f"{scratch}/log", ["customer_id", "window_start", "window_end"]).collect()}
