@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     # Every timestamp in the lake is UTC; calendar parts and day windows
@@ -34,22 +33,59 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory).  Only when neither is set, as in a local test
-    session, a fresh folder is created and registered.
+    checkpoint directory).  Only a single-process ``local`` session may go
+    without: it gets a temporary folder.  On a cluster the executors could
+    not see such a folder, so there a missing setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="lakecart-")
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        root = "file://" + tempfile.mkdtemp(prefix="lakecart-")
         spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the checkpoint root for one job run."""
+    """A new, unique folder below the checkpoint root for one job run.
+
+    It is made through Spark's own file system and removed when the
+    session's JVM ends.
+    """
     path = f"{checkpoint_root(spark)}/lakecart-{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    fs, folder = _file_system(spark, path)
+    fs.mkdirs(folder)
+    fs.deleteOnExit(folder)
     return path
+
+
+def _file_system(spark: SparkSession, path: str):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+
+
+class Workspace:
+    """Intermediate tables of one run, written to the shared checkpoint folder.
+
+    ``store`` cuts the lineage: what follows reads finished files, so a lost
+    executor never makes earlier steps run again.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.path = work_dir(spark, name)
+        self._stored: set[str] = set()
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as Parquet under ``name`` and return it as read back."""
+        path = f"{self.path}/{name}"
+        df.write.parquet(path)
+        self._stored.add(name)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, name: str) -> None:
+        """Remove a table that this workspace stored and no later step reads."""
+        if name in self._stored:
+            fs, folder = _file_system(self.spark, f"{self.path}/{name}")
+            fs.delete(folder, True)
+            self._stored.discard(name)
