@@ -19,6 +19,8 @@ NULL id are ignored; empty tables give an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,25 +44,32 @@ _SLOT = "\ue000"
 
 def template_words(text: Column) -> Column:
     """The words of a text in lower case; slots carry their kind and value."""
-    text = F.regexp_replace(text, _SLOT, " ")
-    text = F.regexp_replace(text, r"(?<=[\p{Ll},;] )\p{Lu}\p{L}*+", _SLOT + "m$0")
-    text = F.regexp_replace(text, r"(?<=\d)[.,:/](?=\d)", "")
+    # Patterns begin with the rarest character, so most places are passed over at once.
+    text = F.replace(text, F.lit(_SLOT), F.lit(" "))
+    text = F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll},;] \p{Lu})\p{L}*+", _SLOT + "m$0")
+    text = F.regexp_replace(text, r"[.,:/](?<=\d[.,:/])(?=\d)", "")
     units = "|".join(rf"\Q{u}\E" for u in sorted(UNITS, key=len, reverse=True))
-    text = F.regexp_replace(text, rf"(?<!\p{{L}})(\d++)(?: ?({units})(?!\p{{L}}))?", f"{_SLOT}n$1 {_SLOT}u$2 ")
+    text = F.regexp_replace(text, rf"(\d(?<!\p{{L}}\d)\d*+)(?: ?({units})(?!\p{{L}}))?", f"{_SLOT}n$1 {_SLOT}u$2 ")
     text = F.replace(text, F.lit(_SLOT + "u "), F.lit(""))
     words = F.split(F.lower(text), rf"[^\p{{L}}\p{{N}}%€$£{_SLOT}]+")
     return F.filter(words, lambda w: w != "")
 
 
-def _kinds(words: Column) -> Column:
-    return F.transform(words, lambda w: F.when(w.startswith(_SLOT), F.left(w, F.lit(2))).otherwise(w))
+def _kind_hashes(words: Column) -> Column:
+    """A hash for every word; slots of one kind are alike, whatever their value."""
+    return F.transform(words, lambda w: F.xxhash64(F.when(w.startswith(_SLOT), F.left(w, F.lit(2))).otherwise(w)))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _windows(kinds: Column, length: int) -> Column:
+def _windows(hashes: Column, length: int) -> Column:
     """Hash of every window of ``length`` words, in order."""
-    last = F.size(kinds) - (length - 1)
-    starts = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(kinds, i, length)))
+    last = F.size(hashes) - length
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(length)]))
 
 
 def benchmark_leaks(
@@ -89,18 +98,17 @@ def benchmark_leaks(
 
     def hashes(words: str, only: Column | None = None) -> Column:
         """(length, place, hash) of all windows that the items' lengths ask for."""
-        kinds = _kinds(F.col(words))
 
-        def of_length(n: int) -> Column:
+        def of_length(kinds: Column, n: int) -> Column:
             found = _windows(kinds, n)
             found = found if only is None else F.when(only == n, found).otherwise(empty)
             return F.transform(found, lambda h, i: F.struct(F.lit(n).alias("n"), i.alias("at"), h.alias("hash")))
 
         none = F.array().cast("array<struct<n:int,at:int,hash:bigint>>")
-        return F.flatten(F.array(none, *map(of_length, lengths)))
+        return _once(_kind_hashes(F.col(words)), lambda kinds: F.flatten(F.array(none, *[of_length(kinds, n) for n in lengths])))
 
     item_windows = (
-        items.select("item_id", "item_words", "length", F.inline(hashes("item_words", F.col("length"))))
+        items.select("item_id", "item_words", "length", F.inline_outer(hashes("item_words", F.col("length"))))
         # A window of mostly slots says nothing about the question.
         .withColumn("part", F.slice("item_words", F.col("at") + 1, F.col("length")))
         .where(F.size(F.filter("part", lambda w: w.startswith(_SLOT))) * 2 <= F.col("length"))
@@ -112,7 +120,8 @@ def benchmark_leaks(
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     hits = (
         texts.select("doc_id", template_words(F.col("text")).alias("words"))
-        .select("doc_id", F.inline(hashes("words")))
+        # The outer form keeps Spark from working the windows out again to test for empty arrays.
+        .select("doc_id", F.inline_outer(hashes("words")))
         .join(item_windows, "hash")
         .where("n = length")
         .select("doc_id", "item_id", "length", "item_at", (F.col("at") - F.col("item_at")).alias("shift"))
@@ -131,34 +140,40 @@ def benchmark_leaks(
     suspects = work.store(held.select("doc_id").distinct(), "suspects")
     words = texts.join(suspects, "doc_id", "left_semi").select("doc_id", template_words(F.col("text")).alias("words"))
 
+    def pair(at: Column, k: Column) -> Column:
+        return F.struct(
+            F.get("item_words", at + k).alias("a"), F.get("words", at + F.col("shift") + k).alias("b")
+        )
+
+    steps = F.sequence(F.lit(0), F.col("length") - 1)
     slots = F.array_distinct(
         F.flatten(
             F.transform(
                 "places",
-                lambda at: F.filter(
-                    F.arrays_zip(
-                        F.slice("item_words", at + 1, F.col("length")).alias("a"),
-                        F.slice("words", at + F.col("shift") + 1, F.col("length")).alias("b"),
-                    ),
-                    lambda p: p["a"].startswith(_SLOT),
-                ),
+                lambda at: F.filter(F.transform(steps, lambda k: pair(at, k)), lambda p: p["a"].startswith(_SLOT)),
             )
         )
     )
-    one_to_one = (F.size(F.array_distinct(F.transform("slots", lambda p: p["a"]))) == F.size("slots")) & (
-        F.size(F.array_distinct(F.transform("slots", lambda p: p["b"]))) == F.size("slots")
-    )
+
+    def verdict(pairs: Column) -> Column:
+        def distinct(side: str) -> Column:
+            return F.size(F.array_distinct(F.transform(pairs, lambda p: p[side])))
+
+        return F.struct(
+            ((distinct("a") == F.size(pairs)) & (distinct("b") == F.size(pairs))).alias("one_to_one"),
+            F.exists(pairs, lambda p: ~p["a"].eqNullSafe(p["b"])).alias("reworded"),
+        )
+
     return (
         aligned.join(held, ["doc_id", "item_id"])
         .join(items.select("item_id", "item_words"), "item_id")
         .join(words, "doc_id")
-        .withColumn("slots", slots)
-        # Rows that repeat an id may hold other texts, in which the places mean nothing.
-        .where(one_to_one)
+        .withColumn("slots", _once(slots, verdict))
+        .where("slots.one_to_one")
         .groupBy("doc_id", "item_id", "windows")
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
-            F.max(F.exists("slots", lambda p: p["a"] != p["b"])).alias("reworded_slots"),
+            F.max("slots.reworded").alias("reworded_slots"),
         )
         .where(F.col("found") >= F.lit(min_share) * F.col("windows"))
         .select("doc_id", "item_id", (F.col("found") / F.col("windows")).alias("share"), "reworded_slots")
