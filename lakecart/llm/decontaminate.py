@@ -139,6 +139,7 @@ def benchmark_leaks(
     held = work.store(held, "held")
     suspects = work.store(held.select("doc_id").distinct(), "suspects")
     words = texts.join(suspects, "doc_id", "left_semi").select("doc_id", template_words(F.col("text")).alias("words"))
+    words = work.store(words, "words")
 
     def pair(at: Column, k: Column) -> Column:
         return F.struct(
