@@ -17,10 +17,11 @@ set's shingles in one part is a signature, and similar sets share one.
   shrinks differences, so no pair is lost, whatever shingles are chosen.
 
 Texts with equal shingle sets are one node from the start.  Of each signature's
-nodes, all are compared with the smallest first; nodes that this leaves in
-different components are then compared with each other.  So every pair that
-shares a signature is either compared or already connected, and large groups
-of near copies cost a comparison per member instead of one per pair.
+nodes, all are compared with the smallest first, then those left outside with
+a few other members in turn, and only what is still outside then with everyone.
+So every pair that shares a signature is either compared or already connected,
+and large groups of near copies cost a few comparisons per member instead of
+one per pair.
 
 Defined results: a text without words, or NULL, is linked with nothing; rows
 repeating an id are read as texts of their own; an empty table gives an empty
@@ -45,6 +46,8 @@ SIMILAR = 75
 # A shingle in more than this share of documents is common.
 COMMON_SHARE = 1 / 1000
 COMMON_LEAST = 20
+# Members that outsiders of a group are compared with at each turn, over all groups they share.
+PIVOTS = 4
 # Levels that leave common shingles out, before those that use all.
 _RARE_LEVELS = 3
 _MEAN_PER_PART = 2.9
@@ -228,29 +231,50 @@ def near_copies(docs: DataFrame, work: Workspace, *, words: int = WORDS) -> Data
         both = pairs.join(one, "a").join(other, "b").where(alike)
         return both.select("a", "b", "one", "other").mapInArrow(_compare, "a long, b long")
 
-    tried = work.store(groups.where("first <> node").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(), "tried")
+    stars = groups.where("first <> node").select(F.col("first").alias("a"), F.col("node").alias("b"))
+    tried = work.store(stars.distinct(), "tried")
     links = work.store(similar(tried), "links")
     roots = work.store(component_roots(links, work, "round-1"), "roots-1")
 
-    # Groups that still hold several components: compare all but the largest with the rest.
-    member = groups.select("group", "node").distinct().join(roots, "node", "left").select(
-        "group", "node", F.coalesce("root", "node").alias("root")
-    )
-    mixed = (
-        member.groupBy("group", "root").count()
-        .groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.max_by("root", F.struct("count", "root")).alias("main"))
-        .where("n > 1").select("group", "main")
-    )
-    member = work.store(member.join(mixed, "group"), "mixed")
-    outside = member.where("root <> main").select("group", F.col("node").alias("x"), F.col("root").alias("x_root"))
-    pairs = (
-        outside.join(member, "group").where("root <> x_root AND (root = main OR x < node)")
-        .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
-        .join(tried, ["a", "b"], "left_anti")
-    )
-    more = work.store(similar(pairs), "more-links")
+    groups = groups.select("group", "node").distinct()
+
+    def mixed(turn: int) -> DataFrame:
+        """Members of groups that still hold several components, with the group's main component."""
+        member = groups.join(roots, "node", "left").select("group", "node", F.coalesce("root", "node").alias("root"))
+        main = (
+            member.groupBy("group", "root").count()
+            .groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.max_by("root", F.struct("count", "root")).alias("main"))
+            .where("n > 1").select("group", "main")
+        )
+        return work.store(member.join(main, "group"), f"mixed-{turn}")
+
+    def untried(pairs: DataFrame) -> DataFrame:
+        ordered = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+        return ordered.join(tried, ["a", "b"], "left_anti")
+
+    # Compare what is outside a group's main component with a few members of it, others every turn.
+    # Members of one family of copies soon join it, at a cost that grows with their number only.
+    left, turn = None, 0
+    while True:
+        member = mixed(turn)
+        outside = member.where("root <> main")
+        before, left = left, outside.select("node").distinct().count()
+        if not left or (before is not None and left > 0.9 * before):
+            break
+        turn += 1
+        drawn = F.xxhash64("node", F.pmod("group", F.lit(PIVOTS)), F.lit(turn))
+        pivots = member.where("root = main").groupBy("group").agg(F.min_by("node", drawn).alias("y"))
+        pairs = work.store(untried(outside.select("group", F.col("node").alias("x")).join(pivots, "group")), f"tried-{turn}")
+        links = work.store(links.union(similar(pairs)), f"links-{turn}")
+        tried = tried.union(pairs)
+        roots = work.store(component_roots(links, work, f"turn-{turn}"), f"roots-{turn + 1}")
+
+    # Whoever is still outside is compared with everyone of another component.
+    outside = outside.select("group", F.col("node").alias("x"), F.col("root").alias("x_root"))
+    pairs = outside.join(member.withColumnRenamed("node", "y"), "group").where("root <> x_root AND (root = main OR x < y)")
+    more = work.store(similar(untried(pairs)), "more-links")
     if not more.isEmpty():
-        roots = work.store(component_roots(links.union(more), work, "round-2"), "roots-2")
+        roots = work.store(component_roots(links.union(more), work, "last"), "roots-last")
 
     rows = sets.select("doc_id", "n_shingles", "node").join(roots, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "node").alias("root")
