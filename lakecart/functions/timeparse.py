@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 ISO_8601_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})"
     r"(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?))?"
-    r"(Z|[+-]\d{2}:\d{2})?$"
+    r"(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 
@@ -35,7 +35,9 @@ def parse_iso8601(text: Column | str) -> Column:
     canonical = F.concat(
         date_part,
         F.lit("T"),
-        F.when(time_part == "", F.lit("00:00:00")).otherwise(time_part),
+        F.when(time_part == "", F.lit("00:00:00"))
+        .when(F.length(time_part) == 5, F.concat(time_part, F.lit(":00")))
+        .otherwise(time_part),
         F.when(offset == "", F.lit("Z")).otherwise(offset),
     )
     return F.when(F.regexp_like(text, pattern), canonical.try_cast("timestamp"))

@@ -335,5 +335,5 @@ def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "quarantine")
     good.drop("source_file").write.mode("overwrite").parquet(f"{out}/good")
     bad = bad.withColumn("run_date", F.col("drop_date"))
-    bad.coalesce(1).write.mode("overwrite").parquet(f"{out}/quarantined")
+    bad.hint("rebalance").write.mode("overwrite").parquet(f"{out}/quarantined")
     return spark.read.parquet(f"{out}/quarantined").select("order_id", "drop_date", "failed_rules", "run_date")

@@ -33,7 +33,8 @@ def copy_fingerprint() -> Column:
     type, product, duration and arrival time and still collide in 64 bits to
     be merged.
     """
-    return F.xxhash64(*[F.col(c) for c in _WIDE_COLUMNS])
+    # The hash passes over NULLs, so which columns are NULL is hashed as well.
+    return F.xxhash64(*[x for c in _WIDE_COLUMNS for x in (F.col(c).isNull(), F.col(c))])
 
 
 def curate_clickstream(events: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -125,7 +125,7 @@ def glob_to_regex(glob: Column) -> Column:
 
 
 def _relative(path: Column, root: str) -> Column:
-    return F.when(path.startswith(root), F.substring(path, len(root) + 1, 1 << 20))
+    return F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1)))
 
 
 def _first_segment(path: Column) -> Column:
@@ -135,8 +135,8 @@ def _first_segment(path: Column) -> Column:
 def lake_inventory(datasets: DataFrame, files: DataFrame, root: str = LAKE_ROOT) -> DataFrame:
     """Files, bytes and rows per catalogued dataset, matched by path glob minus deny glob.
 
-    Files join the catalog on their first path segment (the zone, which
-    every glob spells out), then the glob decides; a file matching two
+    Files join the catalog on their first path segment (the zone), then the
+    glob decides; a file matching two
     datasets counts in both, and files matching none form a NULL dataset.
     """
     catalog = datasets.select(
@@ -148,12 +148,17 @@ def lake_inventory(datasets: DataFrame, files: DataFrame, root: str = LAKE_ROOT)
     listed = files.select(
         "path", "size_bytes", "row_count", _relative(F.col("path"), root).alias("rel")
     ).withColumn("segment", _first_segment(F.col("rel")))
-    cond = (
-        (listed["segment"] == catalog["segment"])
-        & F.expr("rel rlike allow_re")
-        & ~F.coalesce(F.expr("rel rlike deny_re"), F.lit(False))
+    # A glob may leave the zone open; its dataset is then joined on "*", which every file offers as well.
+    catalog = catalog.withColumn("segment", F.when(F.col("segment").contains("*"), "*").otherwise(F.col("segment")))
+    offered = listed.withColumn("segment", F.explode(F.array("segment", F.lit("*"))))
+    hits = offered.join(catalog, "segment").where(
+        F.expr("rel rlike allow_re") & ~F.coalesce(F.expr("rel rlike deny_re"), F.lit(False))
     )
-    matched = listed.join(catalog, cond, "left")
+    rest = listed.join(hits.select("path").distinct(), "path", "left_anti").withColumn(
+        "matched_dataset", F.lit(None).cast("string")
+    )
+    columns = ["matched_dataset", "size_bytes", "row_count"]
+    matched = hits.select(*columns).unionByName(rest.select(*columns))
     per_dataset = matched.groupBy("matched_dataset").agg(
         F.count(F.lit(1)).alias("files"),
         F.sum("size_bytes").alias("bytes"),
@@ -256,12 +261,12 @@ def verify_checksums(listing: DataFrame, manifest: DataFrame) -> DataFrame:
     some declaration with the same digest (ignoring case) verifies it.
     """
     declared = manifest.select(
-        "path", F.lower(F.col("expected_sha256")).alias("expected"), "expected_bytes"
+        "path", F.lower(F.col("expected_sha256")).alias("expected"), "expected_bytes", F.lit(True).alias("declared")
     )
     files = listing.select("path", "dataset", F.lower(F.col("sha256")).alias("actual"), "size_bytes")
     pairs = files.join(declared, "path", "left")
     per_file = pairs.groupBy("path", "dataset", "actual", "size_bytes").agg(
-        F.count("expected_bytes").alias("declarations"),
+        F.count("declared").alias("declarations"),
         F.max(F.col("expected") == F.col("actual")).alias("digest_match"),
         F.max(F.col("expected_bytes") == F.col("size_bytes")).alias("size_match"),
     )

@@ -66,7 +66,7 @@ def stack_report(one_row: DataFrame, entries: Sequence[tuple[str, str, str]]) ->
 
 def require_passed(report: DataFrame) -> DataFrame:
     """Raise :class:`QualityCheckFailed` when any check of ``report`` failed."""
-    failed = report.filter(~F.coalesce(F.col("passed"), F.lit(False))).limit(20).collect()
+    failed = report.filter(~F.coalesce(F.col("passed"), F.lit(False))).collect()
     if failed:
         names = ", ".join(f"{r['check']}/{r['column']}={r['observed']}" for r in failed)
         raise QualityCheckFailed(f"quality checks failed: {names}")
@@ -354,7 +354,7 @@ def check_value_range(df: DataFrame, bounds: Mapping[str, tuple[float, float]] =
         if "." in name:
             array_col, field = name.split(".", 1)
             outside = F.filter(array_col, _outside(field, lo, hi))
-            n = F.sum(F.coalesce(F.size(outside), F.lit(0)))
+            n = F.sum(F.when(F.col(array_col).isNotNull(), F.size(outside)).otherwise(0))
             n = F.coalesce(n, F.lit(0))
         else:
             n = F.count_if(F.col(name).isNotNull() & ~F.col(name).between(lo, hi))
@@ -479,8 +479,8 @@ def check_distribution(batch: DataFrame, baseline: DataFrame, column: str, limit
     return tvd.select(*report_row("distribution", column, F.col("tvd"), F.col("tvd") <= limit))
 
 
-def profile_columns(df: DataFrame, max_fields: int = 50) -> DataFrame:
-    """NULL count, least and greatest value and mean of up to ``max_fields`` columns, in one pass."""
+def profile_columns(df: DataFrame, max_fields: int | None = None) -> DataFrame:
+    """NULL count, least and greatest value and mean of all columns, or the first ``max_fields``, in one pass."""
     fields = df.schema.fields[:max_fields]
     aggs = []
     rows = []

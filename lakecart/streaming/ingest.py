@@ -197,7 +197,10 @@ def first_received_batch(batch: DataFrame, key: str = "event_id", order_col: str
 def _written(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        # Nothing written yet; any other fault must not pass for that.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
@@ -205,15 +208,13 @@ def append_events_once(
     events: DataFrame,
     path: str,
     checkpoint: str,
-    retention_days: int = 7,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append click events to a folder partitioned by arrival day, each event id once.
 
     Each micro-batch keeps the first-received row of every id, drops ids
-    already written in the last ``retention_days`` of arrival days (read
-    from the output itself, pruned to those day folders, event ids only),
-    and writes the rest below ``received_date=<day>/batch_id=<n>``.  A
+    already written, however long ago (read from the output itself, event
+    ids only), and writes the rest below ``received_date=<day>/batch_id=<n>``.  A
     retried batch replaces exactly its own folders, so the output holds
     every event once across restarts.  Read it with :func:`read_appended`.
     """
@@ -221,14 +222,12 @@ def append_events_once(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         first = first_received_batch(batch).withColumn("received_date", utc_date("received_at"))
-        earliest = first.agg(F.min("received_date")).first()[0]
-        if earliest is None:
+        if first.isEmpty():
             return
         new = first
         previous = _written(spark, path)
         if previous is not None:
-            horizon = earliest - dt.timedelta(days=retention_days)
-            seen = previous.filter((F.col("received_date") >= F.lit(horizon)) & (F.col(BATCH_COLUMN) < batch_id)).select("event_id")
+            seen = previous.filter(F.col(BATCH_COLUMN) < batch_id).select("event_id")
             new = first.join(seen, "event_id", "left_anti")
         (
             new.withColumn(BATCH_COLUMN, F.lit(batch_id))
