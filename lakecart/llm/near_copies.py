@@ -17,11 +17,11 @@ set's shingles in one part is a signature, and similar sets share one.
   shrinks differences, so no pair is lost, whatever shingles are chosen.
 
 Texts with equal shingle sets are one node from the start.  Of each signature's
-nodes, all are compared with the smallest first, then those left outside with
-a few other members in turn, and only what is still outside then with everyone.
-So every pair that shares a signature is either compared or already connected,
-and large groups of near copies cost a few comparisons per member instead of
-one per pair.
+nodes, all are compared with the best connected one first, then, if many are left
+outside, those with a few other members in turn, and only what is still outside
+then with everyone, block by block.  So every pair that shares a signature is
+either compared or already connected, and large groups of near copies cost a few
+comparisons per member instead of one per pair.
 
 Defined results: a text without words, or NULL, is linked with nothing; rows
 repeating an id are read as texts of their own; an empty table gives an empty
@@ -48,6 +48,10 @@ COMMON_SHARE = 1 / 1000
 COMMON_LEAST = 20
 # Members that outsiders of a group are compared with at each turn, over all groups they share.
 PIVOTS = 4
+# Up to so many comparisons per text are made at once, without looking for such members first.
+FEW = 1000
+# Shingles in a block of sets that one task compares with another block; a larger set is a block of its own.
+BLOCK_SHINGLES = 1 << 19
 # Levels that leave common shingles out, before those that use all.
 _RARE_LEVELS = 3
 _MEAN_PER_PART = 2.9
@@ -164,14 +168,14 @@ def _match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chosen[np.unique(groups, return_index=True)[1]] = True
     chosen &= sizes > 1
     wanted = np.repeat(chosen, sizes)
-    schema = [("group", pa.int64()), ("first", pa.int64()), ("node", pa.int64())]
-    yield _batch(schema, (np.repeat(groups[chosen], sizes[chosen]).view(np.int64), np.repeat(member[starts[chosen]], sizes[chosen]), member[wanted]))
+    yield _batch([("group", pa.int64()), ("node", pa.int64())], (np.repeat(groups[chosen], sizes[chosen]).view(np.int64), member[wanted]))
 
 
 def _pack_sets(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = {_node(own): own.tobytes() for own in shingle_sets(_texts(batch.column(0)), words) if len(own)}
-        yield _batch([("node", pa.int64()), ("shingles", pa.binary())], (list(sets), list(sets.values())))
+        sets = {_node(own): own for own in shingle_sets(_texts(batch.column(0)), words) if len(own)}
+        schema = [("node", pa.int64()), ("size", pa.int64()), ("shingles", pa.binary())]
+        yield _batch(schema, (list(sets), [len(own) for own in sets.values()], [own.tobytes() for own in sets.values()]))
 
 
 def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,6 +189,42 @@ def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(similar, pa.bool_()))
 
 
+def _blocks(member: DataFrame, packed: DataFrame) -> DataFrame:
+    """Each group's outsiders and all its members in blocks of bounded size, every block of the one with every block of the other."""
+    member = member.join(packed.select("node", "size"), "node").withColumn("out", F.col("root") != F.col("main"))
+    cuts = member.groupBy("group").agg(
+        F.ceil(F.sum(F.when(F.col("out"), F.col("size"))) / BLOCK_SHINGLES).alias("out_blocks"),
+        F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"),
+    )
+    member = member.join(cuts, "group").withColumn("draw", F.xxhash64("node"))
+    ones = member.where("out").select("group", "node", "root", "out", F.expr("pmod(draw, out_blocks)").alias("i"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("j"))
+    others = member.select("group", "node", "root", F.lit(False).alias("out"), F.explode(F.expr("sequence(0, out_blocks - 1)")).alias("i"), F.expr("pmod(draw, blocks)").alias("j"))
+    return ones.union(others).join(packed.select("node", "shingles"), "node")
+
+
+def _compare_blocks(block: pa.Table) -> pa.Table:
+    """Links between the outsiders of a block and its other sets, found through an index of the latter's shingles."""
+    node, root, out = (block.column(c).to_numpy() for c in ("node", "root", "out"))
+    sets = [np.frombuffer(s, np.uint64) for s in block.column("shingles").to_pylist()]
+    others = np.flatnonzero(~out)
+    found = [np.zeros((0, 2), np.int64)]
+    if len(others):
+        sizes = np.array([len(sets[k]) for k in others])
+        keys, owner = np.concatenate([sets[k] for k in others]), np.repeat(np.arange(len(others)), sizes)
+        order = np.argsort(keys, kind="stable")
+        keys, owner = keys[order], owner[order]
+        for k in np.flatnonzero(out):
+            low, high = np.searchsorted(keys, sets[k]), np.searchsorted(keys, sets[k], side="right")
+            many = high - low
+            at = np.arange(many.sum()) + np.repeat(low - np.cumsum(many) + many, many)
+            both = np.bincount(owner[at], minlength=len(others))
+            alike = 100 * both >= SIMILAR * (len(sets[k]) + sizes - both)
+            near = node[others[alike & (root[others] != root[k])]]
+            found.append(np.stack((np.full(len(near), node[k]), near), axis=1))
+    pairs = np.concatenate(found)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
 def near_copies(docs: DataFrame, work: Workspace, *, words: int = WORDS) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -213,14 +253,14 @@ def near_copies(docs: DataFrame, work: Workspace, *, words: int = WORDS) -> Data
         lambda batches: _sign(batches, words, shared.value, 3 * partitions),
         "bucket int, nodes binary, counts binary, signatures binary",
     )
-    groups = signed.repartition(partitions, "bucket").mapInArrow(_match, "group long, first long, node long")
-    groups = work.store(groups, "groups")
+    groups = signed.repartition(partitions, "bucket").mapInArrow(_match, "group long, node long")
+    groups = work.store(groups.distinct(), "groups")
 
     # The sets of all nodes in a group, each from one document that has it.
     wanted = sets.join(groups.select("node").distinct(), "node", "left_semi")
     wanted = work.store(wanted.groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct(), "wanted")
     packed = texts.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(
-        lambda batches: _pack_sets(batches, words), "node long, shingles binary"
+        lambda batches: _pack_sets(batches, words), "node long, size long, shingles binary"
     )
     packed = work.store(packed.dropDuplicates(["node"]), "packed")
 
@@ -231,20 +271,27 @@ def near_copies(docs: DataFrame, work: Workspace, *, words: int = WORDS) -> Data
         both = pairs.join(one, "a").join(other, "b").where(alike)
         return both.select("a", "b", "one", "other").mapInArrow(_compare, "a long, b long")
 
-    stars = groups.where("first <> node").select(F.col("first").alias("a"), F.col("node").alias("b"))
+    # The least changed copy of a family agrees with the others on most parts, so it is in the most and
+    # largest groups.  Groups with the same such hub are one from here on, as their members mostly agree.
+    weights = (
+        groups.join(groups.groupBy("group").agg(F.count(F.lit(1)).alias("size")), "group")
+        .groupBy("node").agg(F.sum("size").alias("weight"))
+    )
+    hubs = groups.join(weights, "node").groupBy("group").agg(F.max_by("node", F.struct("weight", "node")).alias("hub"))
+    groups = work.store(groups.join(hubs, "group").select(F.col("hub").alias("group"), "node").distinct(), "hubs")
+    stars = groups.where("group <> node").select(F.least("group", "node").alias("a"), F.greatest("group", "node").alias("b"))
     tried = work.store(stars.distinct(), "tried")
     links = work.store(similar(tried), "links")
     roots = work.store(component_roots(links, work, "round-1"), "roots-1")
 
-    groups = groups.select("group", "node").distinct()
-
     def mixed(turn: int) -> DataFrame:
         """Members of groups that still hold several components, with the group's main component."""
         member = groups.join(roots, "node", "left").select("group", "node", F.coalesce("root", "node").alias("root"))
         main = (
             member.groupBy("group", "root").count()
-            .groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.max_by("root", F.struct("count", "root")).alias("main"))
-            .where("n > 1").select("group", "main")
+            .groupBy("group").agg(F.sum("count").alias("members"), F.count(F.lit(1)).alias("n"), F.max_by("root", F.struct("count", "root")).alias("main"))
+            # Two members were compared as hub and member.
+            .where("n > 1 AND members > 2").drop("n")
         )
         return work.store(member.join(main, "group"), f"mixed-{turn}")
 
@@ -252,14 +299,15 @@ def near_copies(docs: DataFrame, work: Workspace, *, words: int = WORDS) -> Data
         ordered = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
         return ordered.join(tried, ["a", "b"], "left_anti")
 
-    # Compare what is outside a group's main component with a few members of it, others every turn.
+    # Where much is outside the main components, compare it with a few of their members, others every turn.
     # Members of one family of copies soon join it, at a cost that grows with their number only.
     left, turn = None, 0
     while True:
         member = mixed(turn)
         outside = member.where("root <> main")
-        before, left = left, outside.select("node").distinct().count()
-        if not left or (before is not None and left > 0.9 * before):
+        pairs_left, nodes = outside.agg(F.sum(F.col("members").cast("double")), F.count_distinct("node")).first()
+        before, left = left, nodes
+        if not left or pairs_left <= FEW * packed.count() or (before is not None and left > 0.9 * before):
             break
         turn += 1
         drawn = F.xxhash64("node", F.pmod("group", F.lit(PIVOTS)), F.lit(turn))
@@ -269,12 +317,11 @@ def near_copies(docs: DataFrame, work: Workspace, *, words: int = WORDS) -> Data
         tried = tried.union(pairs)
         roots = work.store(component_roots(links, work, f"turn-{turn}"), f"roots-{turn + 1}")
 
-    # Whoever is still outside is compared with everyone of another component.
-    outside = outside.select("group", F.col("node").alias("x"), F.col("root").alias("x_root"))
-    pairs = outside.join(member.withColumnRenamed("node", "y"), "group").where("root <> x_root AND (root = main OR x < y)")
-    more = work.store(similar(untried(pairs)), "more-links")
-    if not more.isEmpty():
-        roots = work.store(component_roots(links.union(more), work, "last"), "roots-last")
+    # Whoever is still outside is compared with everyone of another component, a block of sets with a block.
+    if left:
+        more = work.store(_blocks(member, packed).groupBy("group", "i", "j").applyInArrow(_compare_blocks, "a long, b long"), "more-links")
+        if not more.isEmpty():
+            roots = work.store(component_roots(links.union(more), work, "last"), "roots-last")
 
     rows = sets.select("doc_id", "n_shingles", "node").join(roots, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "node").alias("root")
