@@ -51,7 +51,7 @@ PIVOTS = 4
 # Up to so many comparisons per text are made at once, without looking for such members first.
 FEW = 1000
 # Shingles in a block of sets that one task compares with another block; a larger set is a block of its own.
-BLOCK_SHINGLES = 1 << 19
+BLOCK_SHINGLES = 1 << 21
 # Levels that leave common shingles out, before those that use all.
 _RARE_LEVELS = 3
 _MEAN_PER_PART = 2.9
@@ -171,11 +171,44 @@ def _match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _batch([("group", pa.int64()), ("node", pa.int64())], (np.repeat(groups[chosen], sizes[chosen]).view(np.int64), member[wanted]))
 
 
+def _sketch(own: np.ndarray) -> bytes:
+    """One bit per slot of a hash table: whether the set has an odd number of shingles there.
+
+    Two sketches differ in no more bits than their sets do in shingles, also
+    when the wider one is folded to the width of the other.
+    """
+    width = 1 << max(6, (4 * len(own) - 1).bit_length())
+    odd = np.bincount((own & _U64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def _bits_apart(ones: list[bytes], others: list[bytes]) -> Iterator[np.ndarray]:
+    """Per sketch of ``ones``, in how many bits it differs from each of ``others``; both lists have one width each."""
+    one, other = (np.frombuffer(b"".join(s), np.uint64).reshape(len(s), -1) for s in (ones, others))
+    width = min(one.shape[1], other.shape[1])
+    one, other = (np.bitwise_xor.reduce(s.reshape(len(s), -1, width), axis=1) for s in (one, other))
+    for row in one:
+        yield np.bitwise_count(other ^ row).sum(axis=1, dtype=np.int64)
+
+
+def _may_be_similar(apart: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return apart * (100 + SIMILAR) <= sizes * (100 - SIMILAR)
+
+
+def _sift(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose sketches do not rule a link out."""
+    for batch in batches:
+        sketches = zip(batch.column("one").to_pylist(), batch.column("other").to_pylist())
+        apart = np.array([int(next(_bits_apart([a], [b]))[0]) for a, b in sketches], np.int64)
+        yield batch.select(["a", "b"]).filter(pa.array(_may_be_similar(apart, batch.column("sizes").to_numpy())))
+
+
 def _pack_sets(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = {_node(own): own for own in shingle_sets(_texts(batch.column(0)), words) if len(own)}
-        schema = [("node", pa.int64()), ("size", pa.int64()), ("shingles", pa.binary())]
-        yield _batch(schema, (list(sets), [len(own) for own in sets.values()], [own.tobytes() for own in sets.values()]))
+        schema = [("node", pa.int64()), ("size", pa.int64()), ("sketch", pa.binary()), ("shingles", pa.binary())]
+        columns = zip(*((node, len(own), _sketch(own), own.tobytes()) for node, own in sets.items()))
+        yield _batch(schema, columns if sets else ([], [], [], []))
 
 
 def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,30 +232,23 @@ def _blocks(member: DataFrame, packed: DataFrame) -> DataFrame:
     member = member.join(cuts, "group").withColumn("draw", F.xxhash64("node"))
     ones = member.where("out").select("group", "node", "root", "out", F.expr("pmod(draw, out_blocks)").alias("i"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("j"))
     others = member.select("group", "node", "root", F.lit(False).alias("out"), F.explode(F.expr("sequence(0, out_blocks - 1)")).alias("i"), F.expr("pmod(draw, blocks)").alias("j"))
-    return ones.union(others).join(packed.select("node", "shingles"), "node")
+    return ones.union(others).join(packed.select("node", "size", "sketch"), "node")
 
 
 def _compare_blocks(block: pa.Table) -> pa.Table:
-    """Links between the outsiders of a block and its other sets, found through an index of the latter's shingles."""
-    node, root, out = (block.column(c).to_numpy() for c in ("node", "root", "out"))
-    sets = [np.frombuffer(s, np.uint64) for s in block.column("shingles").to_pylist()]
-    others = np.flatnonzero(~out)
+    """Pairs of an outsider and another set whose sketches do not rule a link out."""
+    node, root, out, size = (block.column(c).to_numpy() for c in ("node", "root", "out", "size"))
+    sketches = block.column("sketch").to_pylist()
+    width = np.array([len(s) for s in sketches])
     found = [np.zeros((0, 2), np.int64)]
-    if len(others):
-        sizes = np.array([len(sets[k]) for k in others])
-        keys, owner = np.concatenate([sets[k] for k in others]), np.repeat(np.arange(len(others)), sizes)
-        order = np.argsort(keys, kind="stable")
-        keys, owner = keys[order], owner[order]
-        for k in np.flatnonzero(out):
-            low, high = np.searchsorted(keys, sets[k]), np.searchsorted(keys, sets[k], side="right")
-            many = high - low
-            at = np.arange(many.sum()) + np.repeat(low - np.cumsum(many) + many, many)
-            both = np.bincount(owner[at], minlength=len(others))
-            alike = 100 * both >= SIMILAR * (len(sets[k]) + sizes - both)
-            near = node[others[alike & (root[others] != root[k])]]
-            found.append(np.stack((np.full(len(near), node[k]), near), axis=1))
+    for w in np.unique(width[out]):
+        for v in np.unique(width[~out]):
+            ones, others = np.flatnonzero(out & (width == w)), np.flatnonzero(~out & (width == v))
+            for k, apart in zip(ones, _bits_apart([sketches[k] for k in ones], [sketches[k] for k in others])):
+                near = node[others[_may_be_similar(apart, size[k] + size[others]) & (root[others] != root[k])]]
+                found.append(np.stack((np.full(len(near), node[k]), near), axis=1))
     pairs = np.concatenate(found)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+    return pa.table({"x": pairs[:, 0], "y": pairs[:, 1]})
 
 
 def near_copies(docs: DataFrame, work: Workspace, *, words: int = WORDS) -> DataFrame:
@@ -260,15 +286,21 @@ def near_copies(docs: DataFrame, work: Workspace, *, words: int = WORDS) -> Data
     wanted = sets.join(groups.select("node").distinct(), "node", "left_semi")
     wanted = work.store(wanted.groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct(), "wanted")
     packed = texts.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(
-        lambda batches: _pack_sets(batches, words), "node long, size long, shingles binary"
+        lambda batches: _pack_sets(batches, words), "node long, size long, sketch binary, shingles binary"
     )
     packed = work.store(packed.dropDuplicates(["node"]), "packed")
 
-    def similar(pairs: DataFrame) -> DataFrame:
+    def similar(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs that are links: sketches are compared first, so that few whole sets travel."""
+        one = packed.select(F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("sketch").alias("one"))
+        other = packed.select(F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("sketch").alias("other"))
+        alike = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * SIMILAR
+        both = pairs.join(one, "a").join(other, "b").where(alike)
+        near = both.select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"), "one", "other")
+        near = work.store(near.mapInArrow(_sift, "a long, b long"), f"{name}-near")
         one = packed.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
         other = packed.select(F.col("node").alias("b"), F.col("shingles").alias("other"))
-        alike = F.least(F.length("one"), F.length("other")) * 100 >= F.greatest(F.length("one"), F.length("other")) * SIMILAR
-        both = pairs.join(one, "a").join(other, "b").where(alike)
+        both = near.join(one, "a").join(other, "b")
         return both.select("a", "b", "one", "other").mapInArrow(_compare, "a long, b long")
 
     # The least changed copy of a family agrees with the others on most parts, so it is in the most and
@@ -281,7 +313,7 @@ def near_copies(docs: DataFrame, work: Workspace, *, words: int = WORDS) -> Data
     groups = work.store(groups.join(hubs, "group").select(F.col("hub").alias("group"), "node").distinct(), "hubs")
     stars = groups.where("group <> node").select(F.least("group", "node").alias("a"), F.greatest("group", "node").alias("b"))
     tried = work.store(stars.distinct(), "tried")
-    links = work.store(similar(tried), "links")
+    links = work.store(similar(tried, "links"), "links")
     roots = work.store(component_roots(links, work, "round-1"), "roots-1")
 
     def mixed(turn: int) -> DataFrame:
@@ -313,13 +345,14 @@ def near_copies(docs: DataFrame, work: Workspace, *, words: int = WORDS) -> Data
         drawn = F.xxhash64("node", F.pmod("group", F.lit(PIVOTS)), F.lit(turn))
         pivots = member.where("root = main").groupBy("group").agg(F.min_by("node", drawn).alias("y"))
         pairs = work.store(untried(outside.select("group", F.col("node").alias("x")).join(pivots, "group")), f"tried-{turn}")
-        links = work.store(links.union(similar(pairs)), f"links-{turn}")
+        links = work.store(links.union(similar(pairs, f"links-{turn}")), f"links-{turn}")
         tried = tried.union(pairs)
         roots = work.store(component_roots(links, work, f"turn-{turn}"), f"roots-{turn + 1}")
 
     # Whoever is still outside is compared with everyone of another component, a block of sets with a block.
     if left:
-        more = work.store(_blocks(member, packed).groupBy("group", "i", "j").applyInArrow(_compare_blocks, "a long, b long"), "more-links")
+        pairs = _blocks(member, packed).groupBy("group", "i", "j").applyInArrow(_compare_blocks, "x long, y long")
+        more = work.store(similar(work.store(untried(pairs), "tried-last"), "more-links"), "more-links")
         if not more.isEmpty():
             roots = work.store(component_roots(links.union(more), work, "last"), "roots-last")
 

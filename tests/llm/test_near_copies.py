@@ -57,8 +57,9 @@ def made_up_corpus(seed):
     return rows
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_components_match_brute_force(spark, seed):
+@pytest.mark.parametrize("seed, few", [(1, nc.FEW), (2, 0)])
+def test_components_match_brute_force(spark, monkeypatch, seed, few):
+    monkeypatch.setattr(nc, "FEW", few)
     rows = made_up_corpus(seed)
     rows += rows[:3] + [(rows[3][0], "another text below a repeated id, which is a text of its own")]
     docs = spark.createDataFrame([(i, t, "x", None) for i, t in rows], SCHEMA)
@@ -89,3 +90,13 @@ def test_long_chains_and_stars_form_components(spark):
     roots = component_roots(spark.createDataFrame(edges, "a long, b long"), Workspace(spark, "links"))
     got = {r.node: r.root for r in roots.collect()}
     assert got == {i: 0 for i in range(61)} | {999 + i: 999 for i in range(51)}
+
+
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(7)
+    for size, other, shared in [(1, 1, 0), (1, 1, 1), (3, 40, 3), (400, 390, 330), (5000, 3000, 2900)]:
+        pool = rng.integers(0, 1 << 63, size + other - shared, dtype=np.uint64)
+        one, two = pool[:size], pool[size - shared :]
+        apart = next(nc._bits_apart([nc._sketch(one)], [nc._sketch(two)]))[0]
+        assert apart <= len(np.setxor1d(one, two))
+        assert apart == 0 or shared != size or size != other
