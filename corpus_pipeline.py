@@ -5,7 +5,9 @@ and all but the last return them with their columns unchanged.  ``run`` does
 all stages and returns the packed pieces.
 
 Stages number the rows they read, so that rows which share a document id are
-still judged one by one; NULL ids and texts are allowed everywhere.
+still judged one by one; NULL ids and texts are allowed everywhere.  The
+numbered rows are stored before use: Spark may split the same files in another
+way at the next reading, which would give the numbers to other rows.
 """
 
 from __future__ import annotations
@@ -25,9 +27,9 @@ from lakecart.session import Workspace, configure
 _ROW = "_row"
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Rows numbered by their place in the files, alike at every reading."""
-    return docs.withColumn(_ROW, F.monotonically_increasing_id())
+def _numbered(docs: DataFrame, work: Workspace) -> DataFrame:
+    """The rows with a number each, stored so that every reading finds the same numbers."""
+    return work.store(docs.withColumn(_ROW, F.monotonically_increasing_id()), "rows")
 
 
 def _without(rows: DataFrame, dropped: DataFrame, work: Workspace) -> DataFrame:
@@ -45,14 +47,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of those that differ in white space only."""
     configure(spark)
-    work, rows = Workspace(spark, "stage-copies"), _numbered(docs)
+    work = Workspace(spark, "stage-copies")
+    rows = _numbered(docs, work)
     return _without(rows, exact_copies(rows, work, row_col=_ROW).where("NOT kept").select(_ROW), work)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
     configure(spark)
-    work, rows = Workspace(spark, "stage-near-copies"), _numbered(docs)
+    work = Workspace(spark, "stage-near-copies")
+    rows = _numbered(docs, work)
     groups = near_copies(rows.select(F.col(_ROW).alias("doc_id"), "text"), work)
     return _without(rows, groups.where("component_id <> doc_id").select(F.col("doc_id").alias(_ROW)), work)
 
@@ -60,7 +64,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that hold no benchmark question."""
     configure(spark)
-    work, rows = Workspace(spark, "stage-leaks"), _numbered(docs)
+    work = Workspace(spark, "stage-leaks")
+    rows = _numbered(docs, work)
     leaks = benchmark_leaks(rows.select(F.col(_ROW).alias("doc_id"), "text"), load(spark, sf_dir, "benchmark"), work)
     return _without(rows, leaks.select(F.col("doc_id").alias(_ROW)).distinct(), work)
 

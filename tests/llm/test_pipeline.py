@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 import corpus_pipeline
 from lakecart.llm.shingles import shingle_sets
 
@@ -29,3 +31,23 @@ def test_empty_input(spark, data_root):
     docs = spark.read.parquet(f"{tables}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, tables).count() == 0
+
+
+@pytest.mark.parametrize("stage", ["drop_exact_copies", "drop_near_copies", "drop_benchmark_leaks"])
+def test_rows_keep_their_numbers_when_files_are_split_anew(spark, tmp_path, stage):
+    # Made-up texts, each in two of the files.
+    texts = [" ".join(f"{w}{chr(97 + i)}" for w in "one two three four five six seven eight nine ten".split()) for i in range(12)]
+    left = sorted(texts)
+    if stage == "drop_benchmark_leaks":
+        left = sorted(2 * [t for t in texts if t != texts[7]])
+    spark.createDataFrame([(1, texts[7])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    path = f"{tmp_path}/documents.parquet"
+    rows = spark.createDataFrame(list(enumerate(texts + texts[::-1])), "doc_id long, text string")
+    rows.repartitionByRange(4, "doc_id").write.parquet(path)
+    docs = spark.read.parquet(path)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        kept = getattr(corpus_pipeline, stage)(spark, docs, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert sorted(r.text for r in kept.collect()) == left
