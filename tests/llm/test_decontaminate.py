@@ -36,3 +36,23 @@ def test_repeated_rows_and_empty_tables(spark):
     assert set(leaks(spark, [(10, DOCS[10], 0, 0)] * 2, ITEMS * 2)) == {(10, 1)}
     assert not leaks(spark, [], ITEMS)
     assert not leaks(spark, [(10, DOCS[10], 0, 0)], [])
+
+
+# Made-up questions again; every document rewords one of them or changes its capitals.
+APPLES = "Tom has 12 apples. Tom gives 5 to Anna. How many apples does Tom keep?"
+
+
+def found(spark, item, *texts):
+    got = leaks(spark, [(i, t, 0, 0) for i, t in enumerate(texts)], [(1, item)])
+    return {i: r.reworded_slots for (i, _), r in got.items()}
+
+
+def test_names_count_wherever_they_stand(spark):
+    reworded = APPLES.replace("Tom", "Eve").replace("Anna", "Ben").replace("12", "7").replace("5", "3")
+    texts = [reworded, reworded.replace(". ", ".\n"), APPLES.replace("12", "9").lower(), APPLES.replace("12", "9").upper(), FILLER]
+    assert found(spark, APPLES, *texts) == {0: True, 1: True, 2: True, 3: True}
+    farmer = ITEMS[0][1]
+    texts = [farmer.lower(), farmer.upper(), farmer.title(), DOCS[11].lower()]
+    assert found(spark, farmer, *texts) == {0: False, 1: False, 2: False, 3: True}
+    assert found(spark, "which river flows past the 5 old mills", FILLER + "Which river flows past the 7 old mills?") == {0: True}
+    assert found(spark, "She pays $12 for the pens and $5 for ink", "She pays $9 for the pens and $4 for ink") == {0: True}
