@@ -56,3 +56,10 @@ def test_names_count_wherever_they_stand(spark):
     assert found(spark, farmer, *texts) == {0: False, 1: False, 2: False, 3: True}
     assert found(spark, "which river flows past the 5 old mills", FILLER + "Which river flows past the 7 old mills?") == {0: True}
     assert found(spark, "She pays $12 for the pens and $5 for ink", "She pays $9 for the pens and $4 for ink") == {0: True}
+
+
+def test_numbers_may_coincide(spark):
+    boxes = "A shop sells 3 boxes of 3 pens each day. How many pens does it sell in all?"
+    assert found(spark, boxes, boxes.replace("3 boxes of 3", "4 boxes of 6")) == {0: True}
+    fruit = "There are 12 apples and 5 pears in the bowl. How many more apples than pears are there?"
+    assert found(spark, fruit, fruit.replace("12", "7").replace("5", "7")) == {0: True}
