@@ -63,3 +63,8 @@ def test_numbers_may_coincide(spark):
     assert found(spark, boxes, boxes.replace("3 boxes of 3", "4 boxes of 6")) == {0: True}
     fruit = "There are 12 apples and 5 pears in the bowl. How many more apples than pears are there?"
     assert found(spark, fruit, fruit.replace("12", "7").replace("5", "7")) == {0: True}
+
+
+def test_questions_of_mostly_numbers_are_found_when_copied(spark):
+    sums = "What is 12 + 5 * 3 - 7?"
+    assert found(spark, sums, FILLER + sums, sums.upper(), "What is 1 + 2 * 4 - 8?") == {0: False, 1: False}
