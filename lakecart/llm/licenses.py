@@ -68,6 +68,9 @@ SENTENCES = {
         "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
         "public license as published by the free software foundation either version 3 of the license or at your "
         "option any later version",
+        # The usual notice has a colon before this part, which cuts it off.
+        "you can redistribute it and or modify it under the terms of the gnu general public license as published by the "
+        "free software foundation either version 3 of the license or at your option any later version",
     ),
     "mpl2": (
         "this source code form is subject to the terms of the mozilla public license v 2 0",
@@ -106,8 +109,10 @@ RULES = (
 # Every known sentence holds one of these, so a text without any needs no further look.
 CUES = ("licen", "permi", "redistribut", "copyright", "rights reserved")
 
-_AT_LINES = r"\s*\n\s*|(?<=[.!?;:])\s+"
-_AT_BLANK_LINES = r"\s*\n\s*\n\s*|(?<=[.!?;:])\s+"
+# The full stop of "v. 2.0" ends no sentence.
+_AT_STOPS = r"(?<=[.!?;:])(?<!\bv\.)\s+|(?<=\bv\.)\s++(?!\d)"
+_AT_LINES = r"\s*\n\s*|" + _AT_STOPS
+_AT_BLANK_LINES = r"\s*\n\s*\n\s*|" + _AT_STOPS
 
 
 def _identifiers(text: Column, cut: str) -> Column:
