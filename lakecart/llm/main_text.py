@@ -4,9 +4,11 @@ Paragraphs earn points for their length and commas and pass them to their
 ancestors, half as much with every level; the share of a paragraph's text that
 is links takes its points away.  The element with the most points holds the
 article.  Where it lies inside an ``article`` or ``main`` element that element
-is taken whole; otherwise its siblings are kept as well if they earned a fair
-share of its points or are headings.  Parts that say by tag, role, class or id
-that they are menus, notices, adverts, forms or reader comments never count.
+is taken whole; otherwise its siblings are kept as well, unless they are mostly
+links.  Parts that say by tag, role, class or id that they are menus, notices,
+adverts, forms or reader comments do not count.  Two kinds only seem to be such
+parts: frames, which are named after a part beside the article but hold most of
+the page's text, and headers inside the article, which hold its title.
 
 Pages are parsed one at a time inside Arrow batches, without any shuffle.
 
@@ -35,6 +37,14 @@ _SKIP_NAMES = frozenset(
     "cookies consent gdpr notice nav navbar navigation menu footer header masthead breadcrumb breadcrumbs share sharing "
     "social related newsletter subscribe popup modal widget login signup pagination pager".split()
 )
+# Those of them that frames round the article are named after as well, and those for headers.
+_FRAME_NAMES = frozenset(
+    "ad ads banner sidebar nav navbar navigation menu footer header masthead breadcrumb breadcrumbs share sharing social "
+    "widget pagination pager".split()
+)
+_HEADER_NAMES = frozenset(("header", "masthead"))
+# A class such as has-sidebar tells what is beside or inside an element, not what it is.
+_ABOUT_OTHERS = frozenset("has with no without".split())
 _INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr img br input".split()
@@ -49,15 +59,24 @@ _ENDS = {
     "option": (("option",), ("select",)),
 }
 
-# Siblings of the best element stay if they earned this share of its points.
+# Siblings of the best element stay if they earned this share of its points, or if no more than this share is links.
 SIBLING_SHARE = 0.2
+LINK_SHARE = 0.5
+
+
+def _clutter_names(value: str) -> set[str]:
+    """The words of a class or id value that name a part outside the article."""
+    parts = [re.split("[_-]+", name) for name in value.lower().split()]
+    return {word for words in parts if words[0] not in _ABOUT_OTHERS for word in words if word in _SKIP_NAMES}
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "skip", "points")
+    __slots__ = ("tag", "parent", "skip", "names", "points", "held", "titled", "chars", "linked")
 
-    def __init__(self, tag: str, parent: _Node | None, skip: bool):
-        self.tag, self.parent, self.skip, self.points = tag, parent, skip, 0.0
+    def __init__(self, tag: str, parent: _Node | None, skip: bool, names: set[str] = frozenset()):
+        self.tag, self.parent, self.skip, self.names, self.points = tag, parent, skip, names, 0.0
+        # Of all text inside: its points, whether a page title is among it, its length and that of its links.
+        self.held, self.titled, self.chars, self.linked = 0.0, False, 0, 0
 
     def ancestors(self):
         node = self
@@ -98,15 +117,18 @@ class _Page(HTMLParser):
             return
         parent = self.open[-1]
         skip = parent.skip or tag in _SKIP_TAGS
-        if not skip and tag == "header":
-            skip = not any(n.tag in _WHOLE_TAGS for n in parent.ancestors())
+        names = {"header"} if tag == "header" else set()
         if not skip and attrs and tag not in ("html", "body", "main"):
             for name, value in attrs:
                 if name in ("class", "id") and value:
-                    skip = skip or not _SKIP_NAMES.isdisjoint(re.split(r"[\s_-]+", value.lower()))
+                    names |= _clutter_names(value)
                 elif name == "role":
                     skip = skip or (value or "").lower() in _SKIP_ROLES
-        self.open.append(_Node(tag, parent, skip))
+        if names and names <= _HEADER_NAMES and any(n.tag in _WHOLE_TAGS for n in parent.ancestors()):
+            names = set()
+        # Elements inside a line are too small to be frames.
+        skip = skip or bool(names) and tag in _INLINE_TAGS
+        self.open.append(_Node(tag, parent, skip, names))
         self.links += tag == "a"
 
     def handle_endtag(self, tag):
@@ -141,13 +163,32 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     blocks = []
-    scored = []
     for node, pieces, linked in page.blocks:
         text = " ".join("".join(pieces).split())
         if not text:
             continue
-        blocks.append((node, text))
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * max(0.0, 1 - linked / len(text))
+        blocks.append((node, text, points))
+        for up in node.ancestors():
+            up.held += points
+            up.titled = up.titled or node.tag == "h1"
+            up.chars += len(text)
+            up.linked += linked
+    most = page.open[0].held / 2
+
+    def clutter(node: _Node) -> set[str]:
+        """Names of the parts outside the article that a text is in."""
+        found = set()
+        for a in node.ancestors():
+            if a.names and not (a.held > most and (a.titled or a.names <= _FRAME_NAMES)):
+                found |= a.names
+        return found
+
+    blocks = [(node, text, points, clutter(node)) for node, text, points in blocks]
+    scored = []
+    for node, _, points, names in blocks:
+        if names:
+            continue
         # A paragraph passes its points on; text that stands in a container directly counts for it.
         holder = node.parent if node.tag in ("p", "pre", "blockquote", *_HEADINGS) and node.parent else node
         for up in holder.ancestors():
@@ -161,19 +202,20 @@ def main_text(html: str | None) -> str:
         return ""
     whole = [n for n in best.ancestors() if n.tag in _WHOLE_TAGS]
     if whole:
-        kept = {id(whole[-1])}
-        return "\n\n".join(t for n, t in blocks if any(id(a) in kept for a in n.ancestors()))
+        return "\n\n".join(t for n, t, _, names in blocks if not names and any(a is whole[-1] for a in n.ancestors()))
     least = SIBLING_SHARE * best.points
 
-    def stays(node: _Node) -> bool:
+    def stays(node: _Node, names: set[str]) -> bool:
         for a in node.ancestors():
             if a is best:
-                return True
+                # A header inside the article has its title; one of the whole page does not.
+                return not names or names <= _HEADER_NAMES and best.tag not in ("", "html", "body")
             if a.parent is best.parent and a.parent is not None:
-                return a.points >= least or a.tag in ("p", *_HEADINGS)
+                few_links = a.linked <= LINK_SHARE * a.chars
+                return not names and (a.points >= least or few_links or a.tag in ("p", *_HEADINGS))
         return False
 
-    return "\n\n".join(t for n, t in blocks if stays(n))
+    return "\n\n".join(t for n, t, _, names in blocks if stays(n, names))
 
 
 @F.pandas_udf(StringType())

@@ -24,6 +24,27 @@ def test_pages_without_article_element():
     assert text.startswith("Head\n\nSentence 0") and text.endswith("hand.") and "Menu" not in text
 
 
+LONG = "".join(f"<p>Sentence {i}, which is long enough, says something about the matter at hand.</p>" for i in range(5))
+
+
+def test_names_of_clutter_on_and_inside_the_article():
+    header = "<header class='entry-header'><h1>Title</h1></header>"
+    for page in (
+        f"<article>{header}{LONG}</article>",
+        f"<div class='content has-sidebar'><article>{header}{LONG}</article></div><div class='sidebar'><p>More, more.</p></div>",
+        f"<div class='sidebar-left'><div class='post'>{header}{LONG}</div></div><div class='comments'><p>I disagree.</p></div>",
+    ):
+        text = main_text(f"<body><div class='header'><p>Site name</p></div>{page}</body>")
+        assert text.startswith("Title\n\nSentence 0") and text.endswith("hand.")
+    comments = "<div class='comments'>" + LONG.replace("Sentence", "Comment") * 3 + "</div>"
+    assert "Comment" not in main_text(f"<body><div><h1>Title</h1>{LONG}</div>{comments}</body>")
+
+
+def test_short_sections_stay():
+    page = f"<body><div>{LONG}</div><div><p>A short end.</p></div><div><a href='/'>Read this next</a></div></body>"
+    assert main_text(page).endswith("hand.\n\nA short end.")
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "u", None), (2, "", "u", 1), (3, "plain text", None, 2), (4, "<article><p>cut &am", "u", 3),
             (4, "<article><p>cut &am", "u", 3), (5, "<p>" + "long, " * 50_000, "u", 4), (6, "<article><p>end<p cla", "u", 5)]
