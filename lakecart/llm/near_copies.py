@@ -24,8 +24,9 @@ either compared or already connected, and large groups of near copies cost a few
 comparisons per member instead of one per pair.
 
 Defined results: a text without words, or NULL, is linked with nothing; rows
-repeating an id are read as texts of their own; an empty table gives an empty
-table.  Sets and their hashes have 64 bits.
+repeating an id are read as texts of their own; rows with a NULL id are linked
+like others, but give no component its id; an empty table gives an empty table.
+Sets and their hashes have 64 bits.
 """
 
 from __future__ import annotations
@@ -285,7 +286,9 @@ def near_copies(docs: DataFrame, work: Workspace, *, words: int = WORDS) -> Data
     # The sets of all nodes in a group, each from one document that has it.
     wanted = sets.join(groups.select("node").distinct(), "node", "left_semi")
     wanted = work.store(wanted.groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct(), "wanted")
-    packed = texts.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(
+    # A text may occur in rows without an id only, which no join finds.
+    chosen = texts.join(wanted, "doc_id", "left_semi").union(texts.where("doc_id IS NULL"))
+    packed = chosen.select("text").mapInArrow(
         lambda batches: _pack_sets(batches, words), "node long, size long, sketch binary, shingles binary"
     )
     packed = work.store(packed.dropDuplicates(["node"]), "packed")

@@ -85,6 +85,14 @@ def test_empty_table(spark):
     assert nc.near_copies(spark.createDataFrame([], SCHEMA), Workspace(spark, "near")).count() == 0
 
 
+def test_rows_without_an_id_link_others(spark):
+    # Made-up texts; the first and the last are similar to the middle one only.
+    texts = [" ".join(f"w{i}" for i in range(start, start + 100)) for start in (0, 10, 20)]
+    docs = spark.createDataFrame([(i, t, "x", None) for i, t in zip((1, None, 2), texts)], SCHEMA)
+    got = {r.doc_id: r.component_id for r in nc.near_copies(docs, Workspace(spark, "near")).collect()}
+    assert got == {1: 1, None: 1, 2: 1}
+
+
 def test_long_chains_and_stars_form_components(spark):
     edges = [(i, i + 1) for i in range(60)] + [(1000 + i, 999) for i in range(50)] + [(5000, 5000)]
     roots = component_roots(spark.createDataFrame(edges, "a long, b long"), Workspace(spark, "links"))
