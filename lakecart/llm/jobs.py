@@ -14,13 +14,16 @@ from lakecart.llm.main_text import extract_main_text
 from lakecart.llm.near_copies import near_copies
 from lakecart.llm.packing import pack, tokenised_pieces
 from lakecart.llm.repeats import without_repeats
+from lakecart.llm.token_alignment import align_tokens
+from lakecart.llm.token_counts import token_counts
 from lakecart.llm.toxicity import fit_severity, with_severity
+from lakecart.llm.whitening import whiten
 from lakecart.session import Workspace
 
 
-def vocabulary() -> str:
-    """The word-piece vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def vocabulary(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,3 +68,20 @@ def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article text of every web page."""
     return extract_main_text(load(spark, tables_dir, "pages"))
+
+
+def count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document under the byte-level vocabulary."""
+    docs = load(spark, tables_dir, "documents")
+    return token_counts(docs, vocabulary("byte_bpe_50k.json"), Workspace(spark, "token-counts"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its word pieces."""
+    files = vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")
+    return align_tokens(load(spark, tables_dir, "documents"), *files, Workspace(spark, "alignment"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the leading components, scaled to unit variance."""
+    return whiten(load(spark, tables_dir, "embeddings"), Workspace(spark, "whitening"))
