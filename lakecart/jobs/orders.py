@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakecart.jobs.common import RUN_TS, iso8601_sql, load, table_path
-from lakecart.operators import baskets, orders, reports
+from lakecart.operators import baskets, contract, orders, reports
 from lakecart.plans.curation import curate_orders as run_curation
 from lakecart.plans.curation import read_curated
 from lakecart.schemas import RAW_ORDER, RAW_ORDER_COLUMNS
@@ -311,3 +311,35 @@ GROUP BY 1, 2, 3"""
 def category_sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines, units and line revenue per month and category of accepted orders."""
     return reports.category_sales_by_month(accepted_orders(spark, tables_dir))
+
+
+_LINE_FIELDS = ["product_id", "product_name", "category", "quantity", "unit_price", "discount_pct"]
+
+CONFORM_ORDERS_SQL = """
+WITH filled AS (
+  SELECT * REPLACE (
+    coalesce(discount, 0.0) AS discount,
+    list_transform(items, lambda x: CASE WHEN x IS NOT NULL THEN struct_pack(
+      """ + ", ".join(f"{f} := x.{f}" for f in _LINE_FIELDS[:-1]) + """, discount_pct := coalesce(x.discount_pct, 0.0)) END) AS items)
+  FROM raw_orders
+)
+SELECT * FROM filled
+WHERE order_id IS NOT NULL AND order_date IS NOT NULL AND subtotal IS NOT NULL AND tax IS NOT NULL
+  AND shipping_cost IS NOT NULL AND source IS NOT NULL AND items IS NOT NULL
+  AND len(list_filter(items, lambda x: x IS NULL OR """ + " OR ".join(f"x.{f} IS NULL" for f in _LINE_FIELDS) + """)) = 0
+  AND """ + " AND ".join(f"shipping_address.{f} IS NOT NULL" for f in ["street", "city", "state", "postal_code", "country"]) + """
+  AND order_status IN ('pending', 'processing', 'shipped', 'delivered', 'cancelled', 'returned')
+  AND payment_method IN ('credit_card', 'debit_card', 'paypal', 'bank_transfer', 'crypto')"""
+
+
+def conform_orders(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Raw orders with the contract's defaults, without those that still break it.
+
+    Writes both below ``out``: ``conforming``, and ``quarantine`` with the
+    names of the broken fields.
+    """
+    out = out or work_dir(spark, "conform-orders")
+    conforming, broken = contract.conform_orders(load(spark, tables_dir, "raw_orders"))
+    conforming.write.parquet(f"{out}/conforming")
+    broken.write.parquet(f"{out}/quarantine")
+    return spark.read.schema(RAW_ORDER).parquet(f"{out}/conforming")

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "raw_orders", "shoppers", "products", "clickstream", "order_updates",
-    "inventory_changes", "landing_files", "drop_manifest", "datasets",
+    "inventory_changes", "landing_files", "drop_manifest", "datasets", "app_clicks",
 ]
 
 
