@@ -35,10 +35,10 @@ from lakecart.session import Workspace
 # Pairs that make up at least one part in FREQUENT of all are at most FREQUENT by number.
 FREQUENT = 200_000
 # Characters of text whose new words are aligned together, and words that are put together at once.
-RUN = 1 << 23
-WORDS = 1 << 18
+RUN = 1 << 21
+WORDS = 1 << 16
 # Words that a Python worker remembers.
-HELD = 800_000
+HELD = 200_000
 
 _NO_WORDS = np.zeros(0, dtype=np.int64)
 
