@@ -86,7 +86,7 @@ class Workspace:
     def store(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as Parquet under ``name`` and return it as read back."""
         path = f"{self.path}/{name}"
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         self._stored.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
