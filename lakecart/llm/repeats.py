@@ -121,7 +121,7 @@ def _read(batches: Iterable[pa.RecordBatch], length: int, core: int) -> Iterator
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([len(t) for t in texts], pa.int64()), pa.array(digests, pa.binary()),
              pa.ListArray.from_arrays(pa.array(offsets), values)],
-            ["doc_id", "n_bytes", "digest", "anchors"],
+            ["doc_id", "n_bytes", "sha256", "anchors"],
         )
 
 
@@ -206,9 +206,10 @@ def without_repeats(
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     read = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        lambda batches: _read(batches, length, core), f"doc_id {id_type}, n_bytes long, digest binary, anchors {_ANCHORS}"
+        lambda batches: _read(batches, length, core), f"doc_id {id_type}, n_bytes long, sha256 binary, anchors {_ANCHORS}"
     )
-    read = work.store(read, "read")
+    # Half a digest tells texts apart as well, and goes with every span.
+    read = work.store(read, "read").withColumn("digest", F.substring("sha256", 1, 16))
     anchors = read.select("digest", F.inline("anchors"))
     spans = work.store(
         anchors.groupBy("core", "span").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("digest", "start", "anchor", "size")).alias("one")),
@@ -225,7 +226,7 @@ def without_repeats(
         F.collect_list(F.struct("core", "start", "anchor", "size")).alias("spans")
     )
     binary = F.coalesce("text", F.lit("")).cast("binary")
-    texts = docs.where(F.octet_length("text") >= length).select(F.unhex(F.sha2(binary, 256)).alias("digest"), binary.alias("text"))
+    texts = docs.where(F.octet_length("text") >= length).select(F.substring(F.unhex(F.sha2(binary, 256)), 1, 16).alias("digest"), binary.alias("text"))
     slices = texts.join(asked, "digest").select("digest", "text", "spans").mapInArrow(
         _slices, "core long, digest binary, start long, before long, bytes binary"
     )
@@ -254,6 +255,8 @@ def without_repeats(
         parts.join(copies, "digest", "left_anti").groupBy("digest").agg(F.collect_list(F.struct("start", "stop")).alias("repeats")),
         "repeats",
     )
+    for name in ("spans", "cores", "hot", "slices", "windows"):
+        work.drop(name)
     cut = texts.join(repeats, "digest").select("digest", "text", "repeats").mapInArrow(
         _cut, "digest binary, n_spans long, kept binary"
     ).select(
@@ -261,12 +264,12 @@ def without_repeats(
         *(["kept"] if with_text else []),
     )
     nothing = hashlib.sha256(b"").hexdigest()
-    done = read.select("doc_id", "n_bytes", "digest").join(copies, "digest", "left").join(cut, "digest", "left")
+    done = read.select("doc_id", "n_bytes", "digest", "sha256").join(copies, "digest", "left").join(cut, "digest", "left")
     return done.select(
         "doc_id",
         "n_bytes",
         F.when(F.col("copied"), F.col("n_bytes")).otherwise(F.coalesce(F.col("n_bytes") - F.col("left"), F.lit(0))).alias("n_removed"),
         F.when(F.col("copied"), 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
-        F.when(F.col("copied"), nothing).otherwise(F.coalesce("kept_sha256", F.lower(F.hex("digest")))).alias("kept_sha256"),
+        F.when(F.col("copied"), nothing).otherwise(F.coalesce("kept_sha256", F.lower(F.hex("sha256")))).alias("kept_sha256"),
         *(["kept"] if with_text else []),
     )
