@@ -2,10 +2,10 @@
 
 1. Words are counted over all documents, and each distinct one is tokenised a
    single time, wherever and however often it occurs.
-2. Documents look their words up.  Words that make up at least one part in
-   ``FREQUENT`` of all text are at most ``FREQUENT`` by number, so that table
-   goes to every task.  The other words of a document join the full table by
-   shuffle, where no word can be frequent any more.
+2. Documents look their words up.  The most frequent words, at most
+   ``FREQUENT`` by number, go to every task as a table.  The other words of a
+   document join theirs by shuffle; none of them makes up more than about one
+   part in ``FREQUENT`` of all text, so no task gets a hot key.
 3. Counts are summed per document.  Token ids are never kept.
 
 Words longer than ``LONG`` characters hardly ever repeat and would make large
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from lakecart.llm.words import byte_tokenizer, cut
 from lakecart.session import Workspace
 
-FREQUENT = 200_000
+FREQUENT = 300_000
 LONG = 64
 # Tokens that a document may have before it counts as over the limit.
 LIMIT = 512
@@ -68,14 +68,27 @@ def word_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     return words.groupBy("word").agg(F.sum("n").alias("n")).mapInArrow(count, "word string, n long, tokens long")
 
 
+def _least_frequent(words: DataFrame) -> int:
+    """The least ``n`` that counts as frequent, so that at most ``FREQUENT`` words do."""
+    # A few hundred steps, however large the counts.
+    step = F.floor(F.log2("n") * 8).alias("step")
+    least, taken = 1 << 62, 0
+    for row in words.groupBy(step).agg(F.count(F.lit(1)).alias("words"), F.min("n").alias("least")).orderBy(F.desc("step")).collect():
+        taken += row.words
+        if taken > FREQUENT:
+            break
+        least = row.least
+    return least
+
+
 def token_counts(docs: DataFrame, tokenizer: str, work: Workspace, *, limit: int = LIMIT) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit`` of every document.
 
     ``tokenizer`` is the path of a byte-level vocabulary on every executor.
     """
     words = work.store(word_tokens(docs, tokenizer), "words")
-    total = words.agg(F.sum("n")).first()[0] or 0
-    often = words.where(F.col("n") * FREQUENT >= total).select("word", "tokens")
+    least = _least_frequent(words)
+    often = words.where(F.col("n") >= least).select("word", "tokens")
     known = docs.sparkSession.sparkContext.broadcast({r.word: r.tokens for r in often.toLocalIterator()})
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +121,7 @@ def token_counts(docs: DataFrame, tokenizer: str, work: Workspace, *, limit: int
     counted = work.store(counted, "documents")
     others = (
         counted.select("row", F.explode("others").alias("word"))
-        .join(words.select("word", F.col("tokens").alias("more")), "word")
+        .join(words.where(F.col("n") < least).select("word", F.col("tokens").alias("more")), "word")
         .groupBy("row")
         .agg(F.sum("more").alias("more"))
     )
