@@ -32,6 +32,7 @@ Sets and their hashes have 64 bits.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,8 @@ PIVOTS = 4
 FEW = 1000
 # Shingles in a block of sets that one task compares with another block; a larger set is a block of its own.
 BLOCK_SHINGLES = 1 << 21
+# Rows whose sets or signatures a task holds at once.
+HELD = 1500
 # Levels that leave common shingles out, before those that use all.
 _RARE_LEVELS = 3
 _MEAN_PER_PART = 2.9
@@ -108,6 +111,11 @@ def _texts(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.binary()).to_pylist()
 
 
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, fewer at a time."""
+    return (b.slice(at, HELD) for b in batches for at in range(0, b.num_rows, HELD))
+
+
 def _read_sets(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     schema = [("n_shingles", pa.int64()), ("node", pa.int64()), ("common", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64()))]
     for batch in batches:
@@ -130,7 +138,7 @@ def _read_sets(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.Rec
 def _sign(batches: Iterable[pa.RecordBatch], words: int, common: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
     """Signatures packed per bucket: the nodes, how many signatures each has there, and the signatures."""
     schema = [("bucket", pa.int32()), ("nodes", pa.binary()), ("counts", pa.binary()), ("signatures", pa.binary())]
-    for batch in batches:
+    for batch in _parts(batches):
         sets = {_node(own): own for own in shingle_sets(_texts(batch.column(0)), words) if len(own)}
         if not sets:
             continue
@@ -149,15 +157,18 @@ def _sign(batches: Iterable[pa.RecordBatch], words: int, common: np.ndarray, buc
 
 
 def _match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Groups of nodes with an equal signature; groups with the same members are given once."""
-    keys, members = [], []
-    for batch in batches:
-        for bucket, nodes, counts, own in zip(*(c.to_pylist() for c in batch.columns)):
-            keys.append((np.frombuffer(own, "<u4").astype(np.uint64)) | _U64(bucket << 32))
+    """Groups of nodes with an equal signature, bucket by bucket, as rows come ordered by bucket."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    for _, lot in groupby(rows, key=lambda r: r[0]):
+        keys, members = [], []
+        for _, nodes, counts, own in lot:
+            keys.append(np.frombuffer(own, "<u4"))
             members.append(np.repeat(np.frombuffer(nodes, np.int64), np.frombuffer(counts, "<u4")))
-    if not keys:
-        return
-    key, member = np.concatenate(keys), np.concatenate(members)
+        yield _equal(np.concatenate(keys), np.concatenate(members))
+
+
+def _equal(key: np.ndarray, member: np.ndarray) -> pa.RecordBatch:
+    """Groups of members with an equal key; groups with the same members are given once."""
     order = np.lexsort((member, key))
     key, member = key[order], member[order]
     new = np.concatenate(([True], (key[1:] != key[:-1]) | (member[1:] != member[:-1])))
@@ -169,7 +180,7 @@ def _match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chosen[np.unique(groups, return_index=True)[1]] = True
     chosen &= sizes > 1
     wanted = np.repeat(chosen, sizes)
-    yield _batch([("group", pa.int64()), ("node", pa.int64())], (np.repeat(groups[chosen], sizes[chosen]).view(np.int64), member[wanted]))
+    return _batch([("group", pa.int64()), ("node", pa.int64())], (np.repeat(groups[chosen], sizes[chosen]).view(np.int64), member[wanted]))
 
 
 def _sketch(own: np.ndarray) -> bytes:
@@ -205,7 +216,7 @@ def _sift(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pack_sets(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _parts(batches):
         sets = {_node(own): own for own in shingle_sets(_texts(batch.column(0)), words) if len(own)}
         schema = [("node", pa.int64()), ("size", pa.int64()), ("sketch", pa.binary()), ("shingles", pa.binary())]
         columns = zip(*((node, len(own), _sketch(own), own.tobytes()) for node, own in sets.items()))
@@ -213,7 +224,7 @@ def _pack_sets(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.Rec
 
 
 def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _parts(batches):
         similar = []
         for one, other in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
             x, y = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
@@ -280,7 +291,7 @@ def near_copies(docs: DataFrame, work: Workspace, *, words: int = WORDS) -> Data
         lambda batches: _sign(batches, words, shared.value, 3 * partitions),
         "bucket int, nodes binary, counts binary, signatures binary",
     )
-    groups = signed.repartition(partitions, "bucket").mapInArrow(_match, "group long, node long")
+    groups = signed.repartition(partitions, "bucket").sortWithinPartitions("bucket").mapInArrow(_match, "group long, node long")
     groups = work.store(groups.distinct(), "groups")
 
     # The sets of all nodes in a group, each from one document that has it.

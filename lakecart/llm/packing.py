@@ -115,12 +115,15 @@ def _words(path: str) -> _Words:
 
 
 def tokenised_pieces(
-    docs: DataFrame, tokenizer: str, *, size: int = SEQUENCE, end_id: int = END_ID, with_ids: bool = False
+    docs: DataFrame, tokenizer: str, *, size: int = SEQUENCE, end_id: int = END_ID, with_ids: bool = False,
+    remember: bool = True,
 ) -> DataFrame:
     """Pieces of at most ``size`` tokens: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``.
 
     ``tokenizer`` is the vocabulary file's path on every executor.
     ``with_ids`` adds the piece's ids as packed little-endian 32-bit integers.
+    Without ``remember`` a worker gives the memory of known words back after
+    each task, which leaves it to other steps of the same session.
     """
     end = struct.pack("<I", end_id)
 
@@ -137,6 +140,8 @@ def tokenised_pieces(
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names) if out else (
                 pa.RecordBatch.from_arrays([pa.array([], t) for t in types], names)
             )
+        if not remember:
+            _words.cache_clear()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     fields = [("doc_id", id_type), ("piece", "int"), ("start", "long"), ("length", "long"), ("ids_crc32", "long")]
