@@ -73,7 +73,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise what is left and place it in training sequences."""
     configure(spark)
-    return pack(tokenised_pieces(docs, vocabulary()), Workspace(spark, "stage-packing"))
+    return pack(tokenised_pieces(docs, vocabulary(), remember=False), Workspace(spark, "stage-packing"))
 
 
 STAGES = [
