@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakecart.jobs.common import AS_OF, RUN_TS, iso8601_sql, load
 from lakecart.jobs.orders import SCORED_ORDERS_CTE, accepted_orders
 from lakecart.operators import clickstream, customers
-from lakecart.plans.customer360 import build_customer_360, report_customer_360, write_customer_360
+from lakecart.plans.customer360 import build_customer_360, write_customer_360
 from lakecart.session import work_dir
 from lakecart.sources.sinks import rebalanced
 
@@ -167,12 +167,19 @@ def customer_360_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def customer_360(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build, write (replacing) and report the customer 360 table; return it read back."""
-    out = work_dir(spark, "customer-360")
-    write_customer_360(customer_360_table(spark, tables_dir), out)
-    report_customer_360(spark, out)
-    return spark.read.parquet(out)
+def customer_360(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Build the customer 360 table and return it read back.
+
+    Writes below ``out``: ``customer_360``, and a ``report`` with ``averages``
+    and the customers per value segment and activity status.
+    """
+    out = out or work_dir(spark, "customer-360")
+    write_customer_360(customer_360_table(spark, tables_dir), f"{out}/customer_360")
+    table = spark.read.parquet(f"{out}/customer_360")
+    customers.customer_averages(table).write.parquet(f"{out}/report/averages")
+    customers.segment_distribution(table).write.parquet(f"{out}/report/segments")
+    customers.activity_distribution(table).write.parquet(f"{out}/report/activities")
+    return table
 
 
 CUSTOMER_AVERAGES_SQL = CUSTOMER_360_CTE + """

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakecart.jobs.common import RUN_TS, iso8601_sql, load, table_path
 from lakecart.operators import baskets, contract, orders, reports
 from lakecart.plans.curation import curate_orders as run_curation
-from lakecart.plans.curation import read_curated
+from lakecart.plans.curation import read_curated, run_report
 from lakecart.schemas import RAW_ORDER, RAW_ORDER_COLUMNS
 from lakecart.session import configure, work_dir
 from lakecart.sources.readers import read_jsonl, read_raw_orders as read_drop
@@ -104,18 +104,21 @@ def total_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 CURATE_ORDERS_SQL = ORDERS_ACCEPTED_SQL
 
 
-def curate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def curate_orders(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Run order curation end to end and return the published curated table.
 
-    Reads the drop with the declared schema, writes accepted rows partitioned
-    by year and month and rejects by drop date, and counts the run.
+    Reads the drop with the declared schema and writes below ``out``: accepted
+    rows partitioned by year and month, rejects by drop date, and the run's
+    ``report`` (its ``summary``, and orders per size band in ``categories``).
     """
     configure(spark)
     raw = read_drop(spark, table_path(tables_dir, "raw_orders"))
-    out = work_dir(spark, "curate-orders")
+    out = out or work_dir(spark, "curate-orders")
     run = run_curation(raw, f"{out}/curated_orders", f"{out}/rejected_orders", RUN_TS)
     if run.rows_processed != run.rows_accepted + run.rows_rejected:
         raise RuntimeError("curation run does not balance")
+    for name, report in zip(("summary", "categories"), run_report(spark, run)):
+        report.coalesce(1).write.parquet(f"{out}/report/{name}")
     return read_curated(spark, run.curated_path)
 
 
