@@ -246,13 +246,21 @@ def check_schema(orders: DataFrame, contract: T.StructType = RAW_ORDER) -> DataF
         counts.append(n.alias(f"req_{i}"))
         entries.append(("required", name, f"req_{i}"))
 
+    line = getattr(present.get("items"), "elementType", None)
+    line_fields = line.fieldNames() if isinstance(line, T.StructType) else []
+
     def bad_line(x: Column) -> Column:
-        missing = x.isNull()
+        # A required field that the lines do not have at all is missing from each of them.
+        missing = x.isNull() | F.lit(not set(ORDER_ITEM_REQUIRED) <= set(line_fields))
         for f in ORDER_ITEM_REQUIRED:
-            missing = missing | x[f].isNull()
+            if f in line_fields:
+                missing = missing | x[f].isNull()
         return missing
 
-    if "items" in present:
+    if "items" in present and line is None:
+        # Not a list of lines, so no line has its fields.
+        counts.append(F.count("items").alias("req_items"))
+    elif "items" in present:
         counts.append(F.count_if(F.coalesce(F.exists("items", bad_line), F.lit(False))).alias("req_items"))
     else:
         counts.append(F.lit(0).cast("bigint").alias("req_items"))
