@@ -20,8 +20,9 @@ size when it picks the join: they are broadcast only below its threshold.
 Defined results: NULL and empty texts hold nothing; items with fewer than
 ``MIN_WORDS`` words are too short to tell from ordinary text and match
 nothing; changed names in lower-case text are found only if the item also has
-a window without names; rows repeating an id are read as one document or item;
-rows with a NULL id are ignored; empty tables give an empty result.
+a window without names; documents repeating an id are read as one; texts that
+share an item's id are searched for one by one, and the best match counts; rows
+with a NULL id are ignored; empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -173,9 +174,12 @@ def benchmark_leaks(
     """
     inner = F.filter(template_words(F.col("text"), _INNER), lambda w: w.startswith(_SLOT + "m"))
     items = (
-        benchmark.where("item_id IS NOT NULL").groupBy("item_id").agg(F.max("text").alias("text"))
+        benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
+        # Texts that share an id are searched for one by one.
+        .withColumn("question", F.monotonically_increasing_id())
         .select(
             "item_id",
+            "question",
             template_words(F.col("text")).alias("item_words"),
             template_words(F.col("text"), f"{_NAMES}|{_OPENERS}").alias("open_words"),
             F.array_distinct(F.transform(inner, _value)).alias("names"),
@@ -188,8 +192,8 @@ def benchmark_leaks(
     lengths = sorted(r.length for r in items.select("length").distinct().collect())
 
     item_windows = (
-        items.select("item_id", "open_words", "length", F.explode(_starts(F.col("open_words"), F.col("length"))).alias("item_at"))
-        .select("item_id", "length", "item_at", F.explode(_readings(F.slice("open_words", F.col("item_at") + 1, F.col("length")))).alias("hash"))
+        items.select("question", "open_words", "length", F.explode(_starts(F.col("open_words"), F.col("length"))).alias("item_at"))
+        .select("question", "length", "item_at", F.explode(_readings(F.slice("open_words", F.col("item_at") + 1, F.col("length")))).alias("hash"))
     )
     item_windows = work.store(item_windows, "item_windows")
 
@@ -213,7 +217,7 @@ def benchmark_leaks(
         .select("doc_id", F.inline_outer(_once(F.col("words"), hashes)))
         .join(item_windows, "hash")
         .where("n = length")
-        .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+        .select("doc_id", "question", (F.col("at") - F.col("item_at")).alias("shift"))
     )
     aligned = work.store(hits.distinct(), "alignments")
 
@@ -243,20 +247,25 @@ def benchmark_leaks(
             )
         ) * 2 <= F.col("length"),
     )
-    shares = items.select("item_id", (F.size("item_words") - F.col("length") + 1).alias("windows"), telling.alias("telling"))
+    shares = items.select("item_id", "question", (F.size("item_words") - F.col("length") + 1).alias("windows"), telling.alias("telling"))
     found = F.size("places") / F.col("windows")
     found_telling = F.size(F.array_intersect("places", "telling")) / F.nullif(F.size("telling"), F.lit(0))
     return (
-        aligned.join(items.drop("open_words"), "item_id")
+        aligned.join(items.drop("open_words", "item_id"), "question")
         .join(words, "doc_id")
-        .select("doc_id", "item_id", _once(pairs, lambda p: _compared(p, F.col("length"))).alias("held"))
+        .select("doc_id", "question", _once(pairs, lambda p: _compared(p, F.col("length"))).alias("held"))
         .where("size(held.places) > 0")
-        .groupBy("doc_id", "item_id")
+        .groupBy("doc_id", "question")
         .agg(
             F.array_distinct(F.flatten(F.collect_list("held.places"))).alias("places"),
             F.max("held.reworded").alias("reworded_slots"),
         )
-        .join(shares, "item_id")
+        .join(shares, "question")
         .select("doc_id", "item_id", F.greatest(found, found_telling).alias("share"), "reworded_slots")
         .where(F.col("share") >= min_share)
+        .groupBy("doc_id", "item_id")
+        .agg(
+            F.max("share").alias("share"),
+            F.max_by("reworded_slots", F.struct("share", ~F.col("reworded_slots"))).alias("reworded_slots"),
+        )
     )

@@ -68,3 +68,12 @@ def test_numbers_may_coincide(spark):
 def test_questions_of_mostly_numbers_are_found_when_copied(spark):
     sums = "What is 12 + 5 * 3 - 7?"
     assert found(spark, sums, FILLER + sums, sums.upper(), "What is 1 + 2 * 4 - 8?") == {0: False, 1: False}
+
+
+def test_every_text_of_an_item_is_searched_for(spark):
+    # Made-up questions that share an id.
+    questions = ["Which of the seven rivers in the valley runs north all year?", "Why does the old mill by the lake stand still in winter?"]
+    benchmark = spark.createDataFrame([(1, q) for q in [*questions, questions[0], None]], "item_id long, text string")
+    docs = spark.createDataFrame([(k, f"Some notes first. {q} And some after.") for k, q in enumerate(questions)], "doc_id long, text string")
+    found = benchmark_leaks(docs, benchmark, Workspace(spark, "leaks")).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.item_id, r.share, r.reworded_slots) for r in found] == [(0, 1, 1.0, False), (1, 1, 1.0, False)]
