@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from lakecart.functions.timeparse import parse_iso8601, utc_date
 from lakecart.operators.clickstream import clickstream_daily
 from lakecart.operators.orders import orders_accepted, orders_rejected, transform_orders
 from lakecart.schemas import CLICK_EVENT, RAW_ORDER
+from lakecart.sources.sinks import rebalanced
 from lakecart.streaming.sinks import BATCH_COLUMN, batch_folder, update_log_writer
 
 # Micro-batch interval of the topic streams.
@@ -75,14 +77,16 @@ def parse_click_messages(messages: DataFrame) -> DataFrame:
     """Typed click events from JSON message values, with ``event_time`` and ``is_bad``.
 
     A message that cannot be read, or lacks an id, type or readable event
-    time, is flagged rather than dropped.
+    time, is flagged rather than dropped.  ``message`` holds the text of flagged
+    ones as it came, so they can be repaired and sent again.
     """
     parsed = messages.select(
-        F.from_json(F.col("value"), CLICK_EVENT, {"timestampFormat": MESSAGE_TIME_FORMAT, "mode": "PERMISSIVE"}).alias("m")
-    ).select("m.*")
+        F.from_json(F.col("value"), CLICK_EVENT, {"timestampFormat": MESSAGE_TIME_FORMAT, "mode": "PERMISSIVE"}).alias("m"),
+        F.col("value"),
+    ).select("m.*", "value")
     timed = parsed.withColumn("event_time", parse_iso8601("timestamp"))
     bad = F.col("event_id").isNull() | F.col("event_type").isNull() | F.col("event_time").isNull()
-    return timed.withColumn("is_bad", bad)
+    return timed.withColumn("is_bad", bad).withColumn("message", F.when(F.col("is_bad"), F.col("value"))).drop("value")
 
 
 def ingest_click_topic(
@@ -96,6 +100,7 @@ def ingest_click_topic(
     typed = parse_click_messages(messages)
     good = (
         typed.filter(~F.col("is_bad"))
+        .drop("message")
         .writeStream.format("parquet")
         .option("path", events_path)
         .option("checkpointLocation", f"{checkpoint}/good")
@@ -112,27 +117,31 @@ def ingest_click_topic(
     )
 
 
-def windowed_click_counts(events: DataFrame, delay_hours: int = 1, copy_window_hours: int = 24) -> DataFrame:
-    """Events per customer and UTC day; an event arriving over ``delay_hours`` after its day closed is late.
+def on_time_clicks(events: DataFrame, delay_hours: int = 1) -> DataFrame:
+    """Events of known customers that arrived at most ``delay_hours`` after their UTC day closed.
 
-    Lateness is judged per event from its own arrival time, so the counts do
-    not depend on where micro-batches happen to split.  Exact copies are
-    dropped with state bounded by a watermark on the arrival time, kept for
-    ``copy_window_hours``: the stream arrives in arrival-time order and
-    copies arrive together, so only a row more than that behind rows
-    already processed would be dropped by the watermark.
+    Lateness is judged per event from its own arrival time, so it does not
+    depend on where micro-batches split or in which order files arrive.
     """
-    timed = (
-        events.withColumn("event_time", parse_iso8601("timestamp"))
-        .filter(F.col("event_time").isNotNull() & F.col("customer_id").isNotNull())
-        .withColumn("window_start", F.date_trunc("day", F.col("event_time")))
+    event_time = parse_iso8601("timestamp")
+    closes = F.date_trunc("day", event_time) + F.expr(f"INTERVAL {24 + int(delay_hours)} HOURS")
+    return events.filter(event_time.isNotNull() & F.col("customer_id").isNotNull() & (F.col("received_at") <= closes))
+
+
+def windowed_click_counts(events: DataFrame, delay_hours: int = 1) -> DataFrame:
+    """On-time events per customer and UTC day; exact copies count once.
+
+    Directly on a stream, every distinct event stays in state.  A stream
+    that runs for long uses :func:`count_clicks_by_day`.
+    """
+    start = F.date_trunc("day", parse_iso8601("timestamp"))
+    distinct = on_time_clicks(events, delay_hours).dropDuplicates(CLICK_EVENT.fieldNames())
+    return (
+        distinct.withColumn("window_start", start)
         .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 DAY"))
-        .filter(F.col("received_at") <= F.col("window_end") + F.expr(f"INTERVAL {int(delay_hours)} HOURS"))
+        .groupBy("customer_id", "window_start", "window_end")
+        .agg(F.count(F.lit(1)).alias("events"))
     )
-    distinct = timed.withWatermark("received_at", f"{int(copy_window_hours)} hours").dropDuplicates(
-        [c for c in CLICK_EVENT.fieldNames()]
-    )
-    return distinct.groupBy("customer_id", "window_start", "window_end").agg(F.count(F.lit(1)).alias("events"))
 
 
 def latest_order_status_stream(updates: DataFrame) -> DataFrame:
@@ -246,51 +255,68 @@ def read_appended(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BATCH_COLUMN)
 
 
-def maintain_daily_rollup(
+def maintain_by_day(
     events: DataFrame,
+    rollup: Callable[[DataFrame], DataFrame],
     store_path: str,
-    daily_log_path: str,
+    log_path: str,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the daily per-customer click rollup current from the event stream.
+    """Keep a rollup per customer and event day current from the event stream.
 
     Each micro-batch appends its events to an event store laid out by
     event day and batch (a retried batch replaces its own folders), then
     recomputes only the customer-days the batch touched from all stored
     events of those days, and logs the new rows.  Only the touched days'
     folders are read, so a batch costs what its days hold, not the whole
-    history.  The result is exact whatever the batch boundaries, late
-    events included.
+    history.  The result is exact whatever the batch boundaries, however
+    late an event or a copy of it arrives.
     """
     spark = events.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        timed = batch.withColumn("event_time", parse_iso8601("timestamp")).filter(
-            F.col("event_time").isNotNull() & F.col("customer_id").isNotNull()
-        )
         stored = (
-            timed.drop("event_time")
-            .withColumn("event_date", utc_date(parse_iso8601("timestamp")))
+            batch.withColumn("event_date", utc_date(parse_iso8601("timestamp")))
+            .filter(F.col("event_date").isNotNull() & F.col("customer_id").isNotNull())
             .withColumn(BATCH_COLUMN, F.lit(batch_id))
         )
         (
-            stored.write.mode("overwrite")
+            rebalanced(stored, ["event_date"])
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("event_date", BATCH_COLUMN)
             .parquet(store_path)
         )
-        fresh = spark.read.parquet(store_path).filter(F.col(BATCH_COLUMN) == batch_id)
+        # Declared, since a store without rows yet has no file to take a schema from.
+        store = spark.read.schema(stored.schema).parquet(store_path)
+        fresh = store.filter(F.col(BATCH_COLUMN) == batch_id)
         touched = fresh.select("customer_id", "event_date").distinct()
         # The days a batch touches: bounded by the span of its event times.
         days = [r["event_date"] for r in fresh.select("event_date").distinct().collect()]
         if not days:
             return
-        history = spark.read.parquet(store_path).filter(
-            F.col("event_date").isin(days) & (F.col(BATCH_COLUMN) <= batch_id)
-        )
+        history = store.filter(F.col("event_date").isin(days) & (F.col(BATCH_COLUMN) <= batch_id))
         affected = history.join(touched, ["customer_id", "event_date"], "left_semi").drop(BATCH_COLUMN, "event_date")
-        clickstream_daily(affected).write.mode("overwrite").parquet(batch_folder(daily_log_path, batch_id))
+        rollup(affected).write.mode("overwrite").parquet(batch_folder(log_path, batch_id))
 
     writer = events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, TOPIC_TRIGGER).start()
+
+
+def maintain_daily_rollup(
+    events: DataFrame, store_path: str, daily_log_path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep the daily per-customer click rollup current from the event stream."""
+    return maintain_by_day(events, clickstream_daily, store_path, daily_log_path, checkpoint, available_now)
+
+
+def count_clicks_by_day(
+    events: DataFrame, store_path: str, log_path: str, checkpoint: str, delay_hours: int = 1, available_now: bool = True
+) -> StreamingQuery:
+    """Keep the counts of :func:`windowed_click_counts` current; late events are not even stored."""
+    return maintain_by_day(
+        on_time_clicks(events, delay_hours),
+        lambda day_events: windowed_click_counts(day_events, delay_hours),
+        store_path, log_path, checkpoint, available_now,
+    )

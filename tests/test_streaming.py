@@ -78,6 +78,22 @@ def test_windowed_counts_drop_late_events_and_copies(spark, scratch):
     assert got == {("C1", 1): 3, ("C2", 2): 1}
 
 
+def test_daily_counts_take_events_that_arrive_days_out_of_order(spark, scratch):
+    early = [_click("E1", "C1", "2026-06-01T10:00:00Z", t(10))]
+    newest = [_click("E9", "C1", "2026-06-20T10:00:00Z", t(19 * 24 + 10))]
+    delayed = [
+        _click("E1", "C1", "2026-06-01T10:00:00Z", t(10)),  # the copy's file comes 19 days after the first
+        _click("E2", "C1", "2026-06-01T11:00:00Z", t(11)),  # received on time, its file read 19 days later
+        _click("E3", "C1", "2026-06-01T11:00:00Z", t(26)),  # late: received 2 hours after its day closed
+    ]
+    for name, rows in (("a", early), ("b", newest), ("c", delayed), ("d", [])):
+        spark.createDataFrame(rows, CLICK_EVENT).coalesce(1).write.parquet(f"{scratch}/in/{name}")
+        events = spark.readStream.schema(CLICK_EVENT).parquet(f"{scratch}/in/*/")
+        _wait(ingest.count_clicks_by_day(events, f"{scratch}/store", f"{scratch}/log", f"{scratch}/ckpt"))
+    log = read_update_log(spark, f"{scratch}/log", ["customer_id", "window_start", "window_end"])
+    assert {(r.window_start.astimezone(UTC).day, r.events) for r in log.collect()} == {(1, 2), (20, 1)}
+
+
 def test_order_status_stream_keeps_latest_and_counts_distinct_messages(spark, scratch):
     ts = dt.datetime(2026, 6, 1, tzinfo=UTC)
     first = [(1, "O1", "pending", ts), (1, "O1", "pending", ts), (2, "O1", "SHIPPED", ts + dt.timedelta(hours=2))]
@@ -141,3 +157,4 @@ def test_topic_messages_are_parsed_and_bad_ones_flagged(spark):
     assert [r["is_bad"] for r in rows] == [False, True, True]
     assert rows[0]["received_at"].astimezone(UTC) == dt.datetime(2026, 6, 1, 10, 0, 1, 250000, tzinfo=UTC)
     assert rows[0]["referrer"] is None
+    assert [r["message"] for r in rows] == [None, bad_time, junk]
