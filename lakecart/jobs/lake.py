@@ -3,8 +3,6 @@ freshness, retention, customer contract defaults, masking and encryption."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lakecart.jobs.common import AS_OF, load
@@ -134,13 +132,8 @@ def mask_tagged_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return governance.mask_tagged_columns(load(spark, tables_dir, "shoppers"), MASKING_SALT)
 
 
-def encrypt_columns(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
-    """Shoppers' email and phone encrypted with AES-GCM under the caller's key.
-
-    Without a key a fresh random one is drawn for the run, so no key is ever
-    stored in code.
-    """
-    key = key if key is not None else os.urandom(32)
+def encrypt_columns(spark: SparkSession, tables_dir: str, key: bytes) -> DataFrame:
+    """Shoppers' email and phone encrypted with AES-GCM under the caller's 256-bit key."""
     return governance.encrypt_columns(load(spark, tables_dir, "shoppers"), ["email", "phone"], key)
 
 

@@ -19,7 +19,7 @@ from lakecart.schemas import (
     RAW_ORDER,
     RAW_ORDER_COLUMNS,
 )
-from lakecart.session import configure, work_dir
+from lakecart.session import Workspace, configure, work_dir
 
 CHECK_ORDERS_BATCH_SQL = SCORED_ORDERS_CTE + """, m AS (
   SELECT (SELECT count(*) FROM scored) - (SELECT count(*) FROM accepted) - (SELECT count(*) FROM rejected) AS balance,
@@ -41,14 +41,14 @@ UNION ALL SELECT 'business_rule', 'tax', tax_off, tax_off = 0 FROM m"""
 def check_orders_batch(spark: SparkSession, tables_dir: str, fail_on_error: bool = False) -> DataFrame:
     """The scheduled quality report of a curated order batch, written next to the run.
 
-    With ``fail_on_error`` a failed check raises ``QualityCheckFailed`` after
-    the report is written, so a scheduler marks the run failed.
+    A failed check is given as a warning once the report is written.  With
+    ``fail_on_error`` it is raised, so a scheduler marks the run failed.
     """
     report = quality.check_orders_batch(scored_orders(spark, tables_dir), load(spark, tables_dir, "shoppers"))
     out = work_dir(spark, "orders-batch-checks")
     report.coalesce(1).write.mode("overwrite").parquet(out)
     written = spark.read.parquet(out)
-    return quality.require_passed(written) if fail_on_error else written
+    return quality.require_passed(written, only_warn=not fail_on_error)
 
 
 CHECK_CUSTOMER_360_SQL = CUSTOMER_360_CTE + """, ids AS (
@@ -79,14 +79,14 @@ UNION ALL SELECT 'churn_values', 'churn_risk_score', bad_churn, bad_churn = 0 FR
 
 
 def check_customer_360(spark: SparkSession, tables_dir: str, fail_on_error: bool = False) -> DataFrame:
-    """Validate the customer 360 build against shoppers and accepted orders.
+    """Write the customer 360 table and validate it against shoppers and accepted orders.
 
-    With ``fail_on_error`` a failed check raises ``QualityCheckFailed``.
+    A failed check is given as a warning, or raised with ``fail_on_error``.
     """
-    report = quality.check_customer_360(
-        customer_360_table(spark, tables_dir), load(spark, tables_dir, "shoppers"), accepted_orders(spark, tables_dir)
-    )
-    return quality.require_passed(report) if fail_on_error else report
+    work = Workspace(spark, "customer-360-checks")
+    table = work.store(customer_360_table(spark, tables_dir), "customer_360")
+    report = quality.check_customer_360(table, load(spark, tables_dir, "shoppers"), accepted_orders(spark, tables_dir))
+    return quality.require_passed(work.store(report, "report"), only_warn=not fail_on_error)
 
 
 def _duck_type(data_type: T.DataType) -> str:

@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from lakecart.jobs.common import load
 from lakecart.jobs.orders import SCORED_ORDERS_CTE, accepted_orders, scored_orders
-from lakecart.operators.merge import apply_status_updates, merge_latest, with_current_status
 from lakecart.operators.orders import orders_rejected
 from lakecart.plans.curation import read_curated
+from lakecart.plans.order_table import merge_drops, write_statuses
 from lakecart.functions.timeparse import utc_date
 from lakecart.schemas import CUSTOMER, CUSTOMER_COLUMNS, PRODUCT, RAW_ORDER, RAW_ORDER_COLUMNS
 from lakecart.session import work_dir
 from lakecart.sources import readers, sinks
+from lakecart.sources.history import TableHistory
 
 
-def upserted_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    accepted = accepted_orders(spark, tables_dir)
-    empty = accepted.limit(0)
-    return merge_latest(empty, accepted, "order_id", "drop_date")
+def _curated(spark: SparkSession, out: str | None) -> TableHistory:
+    return TableHistory(spark, f"{out or work_dir(spark, 'order-table')}/curated_orders")
 
 
 UPSERT_ORDERS_SQL = SCORED_ORDERS_CTE + """
@@ -30,11 +29,9 @@ ORDER BY order_id, drop_date DESC, customer_id DESC NULLS LAST, order_date DESC
          payment_method DESC NULLS LAST, source DESC NULLS LAST"""
 
 
-def upsert_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted orders merged by order id, each order's latest delivered version kept."""
-    out = work_dir(spark, "upsert-orders")
-    upserted_orders(spark, tables_dir).write.mode("overwrite").parquet(out)
-    return read_curated(spark, out)
+def upsert_orders(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Merge accepted orders into ``curated_orders`` below ``out``, the latest delivered version of each kept."""
+    return merge_drops(_curated(spark, out), accepted_orders(spark, tables_dir))
 
 
 ORDERS_WITH_LATEST_STATUS_SQL = SCORED_ORDERS_CTE + """, merged AS (
@@ -52,14 +49,12 @@ SELECT m.order_id, m.order_status, coalesce(l.st, m.order_status) AS current_sta
 FROM merged m LEFT JOIN latest l ON m.order_id = l.order_id"""
 
 
-def orders_with_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merged orders with their current status from the status messages; written back."""
-    merged = upserted_orders(spark, tables_dir)
-    statuses = apply_status_updates(merged, load(spark, tables_dir, "order_updates"))
-    out = work_dir(spark, "orders-status")
-    with_current_status(merged, statuses).write.mode("overwrite").parquet(f"{out}/curated_orders")
-    statuses.write.mode("overwrite").parquet(f"{out}/statuses")
-    return spark.read.parquet(f"{out}/statuses")
+def orders_with_latest_status(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Merge accepted orders as :func:`upsert_orders` does, and write their current statuses to the same table."""
+    table = _curated(spark, out)
+    merge_drops(table, accepted_orders(spark, tables_dir))
+    orders = write_statuses(table, load(spark, tables_dir, "order_updates"))
+    return orders.select("order_id", "order_status", "current_status", "status_ts", "updates")
 
 
 IO_JSONL_SQL = "SELECT " + ", ".join(RAW_ORDER_COLUMNS) + " FROM raw_orders"
@@ -138,15 +133,10 @@ SINK_APPEND_SQL = SCORED_ORDERS_CTE + "SELECT * FROM accepted"
 
 
 def sink_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted orders appended one drop-date batch at a time, in drop-date order.
-
-    The batches are appended together as one write partitioned by drop date,
-    which is the same as appending them one after another: appends never
-    touch existing rows, and each batch lands in its own folder.
-    """
+    """Accepted orders appended one drop at a time, in the order of their dates; read back."""
     out = work_dir(spark, "append")
-    sinks.append_batch(accepted_orders(spark, tables_dir), out, ["drop_date"])
-    return read_curated(spark, out)
+    sinks.append_by_date(accepted_orders(spark, tables_dir), f"{out}/orders", f"{out}/drops", "drop_date")
+    return read_curated(spark, f"{out}/orders")
 
 
 SINK_BUCKETED_SQL = "SELECT *, CAST(received_at AS DATE) AS event_date FROM clickstream"

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,13 +96,18 @@ def mask_tagged_columns(df: DataFrame, salt: str, tags: Mapping[str, list[str]]
     return df.select(*cols)
 
 
+def _hidden(key: bytes) -> Column:
+    """The key as a value read when the query runs, so that no plan or log shows it."""
+    return SparkSession.active().createDataFrame([(bytearray(key),)], "key binary").scalar()
+
+
 def encrypt_columns(df: DataFrame, columns: Sequence[str], key: bytes, keep: Sequence[str] = ("customer_id",)) -> DataFrame:
     """AES-GCM encrypt ``columns`` with the caller's 16/24/32-byte key into ``<col>_enc``.
 
     Each value gets a random 12-byte nonce (stored first) and the tag is
     stored last, as Spark's ``aes_encrypt`` lays it out; NULL stays NULL.
     """
-    k = F.lit(bytes(key))
+    k = _hidden(key)
     return df.select(
         *[F.col(c) for c in keep],
         *[F.aes_encrypt(F.col(c), k, F.lit("GCM")).alias(f"{c}_enc") for c in columns],
@@ -111,7 +116,7 @@ def encrypt_columns(df: DataFrame, columns: Sequence[str], key: bytes, keep: Seq
 
 def decrypt_column(col: Column, key: bytes) -> Column:
     """Inverse of :func:`encrypt_columns` for one column; fails with a wrong key."""
-    return F.aes_decrypt(col, F.lit(bytes(key)), F.lit("GCM")).cast("string")
+    return F.aes_decrypt(col, _hidden(key), F.lit("GCM")).cast("string")
 
 
 def glob_to_regex(glob: Column) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,27 +39,17 @@ def latest_status(updates: DataFrame, key: str = "order_id") -> DataFrame:
     )
 
 
-def apply_status_updates(orders: DataFrame, updates: DataFrame, key: str = "order_id") -> DataFrame:
-    """Each order with its current status: the latest matching message's, else its own.
+def with_current_status(orders: DataFrame, updates: DataFrame, key: str = "order_id") -> DataFrame:
+    """The orders with ``current_status``, ``status_ts`` and ``updates`` from their status messages.
 
+    ``order_status`` stays as delivered, so merging a drop again finds it unchanged.
     Messages are reduced to one row per order before the join; messages for
     unknown orders fall out of the left join.
     """
-    latest = latest_status(updates, key)
-    joined = orders.select(key, "order_status").join(latest, key, "left")
+    joined = orders.join(latest_status(updates, key), key, "left")
     return joined.select(
-        key,
-        "order_status",
+        *[F.col(c) for c in orders.columns],
         F.coalesce(F.col("latest_status"), F.col("order_status")).alias("current_status"),
         "status_ts",
         F.coalesce(F.col("updates"), F.lit(0)).cast("bigint").alias("updates"),
     )
-
-
-def with_current_status(orders: DataFrame, statuses: DataFrame, key: str = "order_id") -> DataFrame:
-    """Write-back form: the orders with ``order_status`` replaced by the current status."""
-    cols: Sequence[str] = orders.columns
-    current = statuses.select(key, F.col("current_status"))
-    return orders.join(current, key, "left").select(
-        *[F.coalesce(F.col("current_status"), F.col(c)).alias(c) if c == "order_status" else F.col(c) for c in cols]
-    )

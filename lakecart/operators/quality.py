@@ -9,6 +9,7 @@ that holds a large share of rows is collapsed map-side.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +32,7 @@ from lakecart.schemas import (
 REPORT_SCHEMA = "check string, column string, observed double, passed boolean"
 
 
-class QualityCheckFailed(RuntimeError):
+class QualityCheckFailed(RuntimeError, UserWarning):
     """Raised by :func:`require_passed` when a report holds a failed check."""
 
 
@@ -64,12 +65,15 @@ def stack_report(one_row: DataFrame, entries: Sequence[tuple[str, str, str]]) ->
     return one_row.select(F.inline(rows))
 
 
-def require_passed(report: DataFrame) -> DataFrame:
-    """Raise :class:`QualityCheckFailed` when any check of ``report`` failed."""
+def require_passed(report: DataFrame, only_warn: bool = False) -> DataFrame:
+    """Raise :class:`QualityCheckFailed` when any check of ``report`` failed, or give it as a warning."""
     failed = report.filter(~F.coalesce(F.col("passed"), F.lit(False))).collect()
     if failed:
         names = ", ".join(f"{r['check']}/{r['column']}={r['observed']}" for r in failed)
-        raise QualityCheckFailed(f"quality checks failed: {names}")
+        failure = QualityCheckFailed(f"quality checks failed: {names}")
+        if not only_warn:
+            raise failure
+        warnings.warn(failure, stacklevel=2)
     return report
 
 
@@ -377,11 +381,12 @@ def check_duplicates(df: DataFrame, key: str = "order_id", version_col: str = "d
     """Keys on two or more rows: copies, distinct versions, and the surviving version.
 
     The survivor is the row with the greatest ``version_col`` (among
-    different rows tied there, the greatest label, so reruns agree).  Exact copies
-    are collapsed first (one shuffle on the whole row, partial-aggregated),
-    then versions are counted per key.
+    different rows tied there, the greatest label, so reruns agree).  Keys are
+    counted first, and only the rows of repeated ones are compared whole.
     """
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    repeated = df.groupBy(F.col(key).alias("__key")).agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1")
+    compared = df.join(repeated, F.col(key).eqNullSafe(F.col("__key")), "left_semi")
+    versions = compared.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
     return (
         versions.groupBy(key)
         .agg(
@@ -390,7 +395,6 @@ def check_duplicates(df: DataFrame, key: str = "order_id", version_col: str = "d
             F.max(F.struct(F.col(version_col), F.col(label_col))).alias("__survivor"),
         )
         .withColumns({f"survivor_{version_col}": F.col(f"__survivor.{version_col}"), "survivor_status": F.col(f"__survivor.{label_col}")})
-        .filter(F.col("copies") >= 2)
         .select(key, "copies", "versions", f"survivor_{version_col}", "survivor_status")
     )
 

@@ -11,6 +11,7 @@ so Spark itself removes the old files through its commit protocol.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -193,13 +194,19 @@ def compact_table(
 ) -> None:
     """Rewrite ``src`` into few large files at a new location; rows unchanged.
 
-    With partition columns every partition is written by one task, so it
-    gets one file until ``rows_per_file`` splits it.  Without them the row
-    count decides how many files to write.
+    A partition of up to ``rows_per_file`` rows is one file; a larger one is
+    written by several tasks.  Without partition columns the row count decides
+    how many files to write.
     """
     writer_df: DataFrame
     if partition_cols:
-        writer_df = src.repartition(*[F.col(c) for c in partition_cols])
+        files = F.ceil(F.count(F.lit(1)) / rows_per_file)
+        large = src.groupBy(*[F.col(c).alias(f"__{c}") for c in partition_cols]).agg(files.alias("__files")).filter("__files > 1")
+        same = functools.reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in partition_cols])
+        # Rows are numbered where they are read; a large partition deals them out by number.
+        numbered = src.withColumn("__row", F.monotonically_increasing_id()).join(large, same, "left")
+        share = F.coalesce(F.pmod("__row", "__files"), F.lit(0))
+        writer_df = numbered.withColumn("__share", share).repartition(*partition_cols, "__share").select(*src.columns)
     else:
         rows = src.count()
         writer_df = src.repartition(max(1, math.ceil(rows / rows_per_file)))

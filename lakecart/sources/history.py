@@ -83,6 +83,10 @@ class TableHistory:
         event = self._current()
         return None if event is None else event.load_id
 
+    def next_id(self) -> int:
+        """An id above those of all loads so far."""
+        return max((e.load_id for e in self._events), default=0) + 1
+
     def notes(self) -> set[str]:
         """Notes of all loads that passed."""
         return {e.note for e in self._events if e.outcome == PASSED and e.note is not None}

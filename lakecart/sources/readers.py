@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -45,18 +46,16 @@ def scan_dated_drop(
 ) -> DataFrame:
     """Read only one run date's drop from a landing area partitioned by date.
 
-    The date is a filter on the partition column, so Spark lists and reads
-    only that folder (partition pruning); a date without a folder reads as
-    no rows.
+    Only that date's folder is listed, however many others there are; a date
+    without a folder reads as no rows.
     """
-    if isinstance(run_date, dt.date):
-        run_date = run_date.isoformat()
-    return (
-        spark.read.schema(schema)
-        .option("basePath", root)
-        .parquet(root)
-        .filter(F.col(column) == F.lit(run_date).cast("date"))
-    )
+    try:
+        drop = spark.read.schema(schema).option("basePath", root).parquet(dated_folder(root, run_date, column))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    return drop.filter(F.col(column) == F.lit(str(run_date)).cast("date"))
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

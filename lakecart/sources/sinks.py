@@ -97,6 +97,21 @@ def append_batch(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -
     writer.parquet(path)
 
 
+def append_by_date(df: DataFrame, path: str, staging: str, date_col: str) -> None:
+    """Append the rows of each date as a batch of its own, earliest date first.
+
+    Rows are laid out by date below ``staging`` once, so every batch reads
+    only its own folder.
+    """
+    replace_partitioned(df, staging, [date_col])
+    staged = df.sparkSession.read.schema(df.schema).parquet(staging)
+    # One row per date.
+    for row in staged.select(date_col).distinct().sort(date_col).collect():
+        batch = staged.filter(F.col(date_col).eqNullSafe(F.lit(row[0]).cast("date")))
+        # A batch holds one date, so no task writes to more than one folder.
+        batch.write.mode("append").partitionBy(date_col).parquet(path)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Replace only the partitions present in ``df``; all other partitions stay untouched."""
     (
@@ -119,10 +134,13 @@ def write_bucketed(
     """Lay a table out by a date partition and a hash bucket of a high-cardinality key.
 
     Later joins and aggregations on ``key`` against a table bucketed the
-    same way read co-located buckets and skip the shuffle.
+    same way read co-located buckets and skip the shuffle.  Rows are dealt out
+    by day and bucket first, so each gets one file, or a few if it is very large.
     """
+    bucket = F.pmod(F.hash(key), F.lit(buckets))
+    dealt = df.withColumn("__bucket", bucket).hint("rebalance", date_col, "__bucket").drop("__bucket")
     (
-        df.write.mode("overwrite")
+        dealt.write.mode("overwrite")
         .format("parquet")
         .option("path", path)
         .partitionBy(date_col)
