@@ -140,10 +140,13 @@ def encrypt_columns(spark: SparkSession, tables_dir: str, key: bytes) -> DataFra
 LOAD_SHOPPERS_SQL = "SELECT DISTINCT * FROM shoppers"
 
 
-def load_shoppers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check the customer export against its contract, then land distinct rows as the customers table."""
+def load_shoppers(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Check the customer export against its contract, then land distinct rows as the customers table.
+
+    Below ``out`` the table and the report replace those of the previous run.
+    """
     shoppers = load(spark, tables_dir, "shoppers")
-    out = work_dir(spark, "customers")
+    out = out or work_dir(spark, "customers")
     quality.check_customer_contract(shoppers).coalesce(1).write.mode("overwrite").parquet(f"{out}/contract_report")
     shoppers.dropDuplicates().write.mode("overwrite").parquet(f"{out}/customers")
     return spark.read.parquet(f"{out}/customers")

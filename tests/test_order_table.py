@@ -9,7 +9,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from lakecart.jobs import storage
+from lakecart.jobs import lake, storage
+from lakecart.jobs.common import load
 from lakecart.operators import governance, quality
 from lakecart.operators.merge import merge_latest
 from lakecart.operators.orders import orders_accepted, transform_orders
@@ -48,6 +49,13 @@ def test_a_second_run_of_the_job_leaves_one_table(spark, odd, scratch):
     assert os.listdir(scratch) == ["curated_orders"]
 
 
+def test_customers_replace_those_of_the_run_before(spark, odd, scratch):
+    for _ in range(2):
+        customers = lake.load_shoppers(spark, odd, scratch)
+    assert _same(customers, load(spark, odd, "shoppers").distinct())
+    assert sorted(os.listdir(scratch)) == ["contract_report", "customers"]
+
+
 def test_each_date_is_appended_on_its_own(spark, scratch):
     days = [dt.date(2025, 1, 2), dt.date(2025, 1, 1), None, dt.date(2025, 1, 1)]
     rows = spark.createDataFrame(list(enumerate(days)), "v int, d date")
