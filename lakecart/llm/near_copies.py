@@ -31,6 +31,7 @@ Sets and their hashes have 64 bits.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
@@ -216,18 +217,23 @@ def _sift(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pack_sets(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """Per distinct set its size, its sketch and a text that has it: packed texts are a third of their hashes."""
+    schema = [("node", pa.int64()), ("size", pa.int64()), ("sketch", pa.binary()), ("packed", pa.binary())]
     for batch in _parts(batches):
-        sets = {_node(own): own for own in shingle_sets(_texts(batch.column(0)), words) if len(own)}
-        schema = [("node", pa.int64()), ("size", pa.int64()), ("sketch", pa.binary()), ("shingles", pa.binary())]
-        columns = zip(*((node, len(own), _sketch(own), own.tobytes()) for node, own in sets.items()))
+        texts = _texts(batch.column(0))
+        sets = {_node(own): (own, text) for own, text in zip(shingle_sets(texts, words), texts) if len(own)}
+        columns = zip(*((node, len(own), _sketch(own), zlib.compress(text, 1)) for node, (own, text) in sets.items()))
         yield _batch(schema, columns if sets else ([], [], [], []))
 
 
-def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """The pairs whose whole sets are similar; each text is read once per part."""
     for batch in _parts(batches):
+        a, b, one, other = (column.to_pylist() for column in batch.columns)
+        texts = dict(zip(a + b, one + other))
+        sets = dict(zip(texts, shingle_sets([zlib.decompress(t) for t in texts.values()], words)))
         similar = []
-        for one, other in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-            x, y = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
+        for x, y in zip(map(sets.get, a), map(sets.get, b)):
             at = np.minimum(np.searchsorted(y, x), len(y) - 1)
             both = int((y[at] == x).sum())
             similar.append(100 * both >= SIMILAR * (len(x) + len(y) - both))
@@ -300,22 +306,22 @@ def near_copies(docs: DataFrame, work: Workspace, *, words: int = WORDS) -> Data
     # A text may occur in rows without an id only, which no join finds.
     chosen = texts.join(wanted, "doc_id", "left_semi").union(texts.where("doc_id IS NULL"))
     packed = chosen.select("text").mapInArrow(
-        lambda batches: _pack_sets(batches, words), "node long, size long, sketch binary, shingles binary"
+        lambda batches: _pack_sets(batches, words), "node long, size long, sketch binary, packed binary"
     )
     packed = work.store(packed.dropDuplicates(["node"]), "packed")
 
     def similar(pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs that are links: sketches are compared first, so that few whole sets travel."""
+        """The pairs that are links: sketches are compared first, so that few whole texts travel."""
         one = packed.select(F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("sketch").alias("one"))
         other = packed.select(F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("sketch").alias("other"))
         alike = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * SIMILAR
         both = pairs.join(one, "a").join(other, "b").where(alike)
         near = both.select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"), "one", "other")
         near = work.store(near.mapInArrow(_sift, "a long, b long"), f"{name}-near")
-        one = packed.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
-        other = packed.select(F.col("node").alias("b"), F.col("shingles").alias("other"))
+        one = packed.select(F.col("node").alias("a"), F.col("packed").alias("one"))
+        other = packed.select(F.col("node").alias("b"), F.col("packed").alias("other"))
         both = near.join(one, "a").join(other, "b")
-        return both.select("a", "b", "one", "other").mapInArrow(_compare, "a long, b long")
+        return both.select("a", "b", "one", "other").mapInArrow(lambda batches: _compare(batches, words), "a long, b long")
 
     # The least changed copy of a family agrees with the others on most parts, so it is in the most and
     # largest groups.  Groups with the same such hub are one from here on, as their members mostly agree.
