@@ -37,6 +37,12 @@ def copy_fingerprint() -> Column:
     return F.xxhash64(*[x for c in _WIDE_COLUMNS for x in (F.col(c).isNull(), F.col(c))])
 
 
+def distinct_events(events: DataFrame) -> DataFrame:
+    """The events without exact repeated rows, and without the wide text columns."""
+    narrow = [c for c in CLICK_COLUMNS if c not in _WIDE_COLUMNS]
+    return events.select(*narrow, copy_fingerprint().alias("copy_fp")).dropDuplicates().drop("copy_fp")
+
+
 def curate_clickstream(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split distinct events into readable ones and those whose time cannot be read.
 
