@@ -8,15 +8,15 @@ answer may update taken from the revisit.
 
 The as-of join works on narrow rows and in two steps, first inside spans of
 time and then from span to span, so an URL captured all the time does not have
-its whole history sorted in one task.  Bodies are joined by record id only for
-revisits that found a response.
+its whole history sorted in one task.  It answers once for each page and time;
+revisits look their answer up there, so record ids need not be unique.
 
 Defined results: a revisit without an earlier response, URL or time is
 ``orphan``; one whose validators disagree, ``changed``; both have no body.
 Without validators a revisit is taken at its word.  Responses captured at the
 very time of the revisit are not earlier; of responses captured at one time the
-largest id counts.  Rows repeating a response id are read as one; repeated
-revisits are resolved once each.
+largest id counts.  Rows repeating a response's id, page and time are read as
+one; repeated revisits are resolved once each.
 """
 
 from __future__ import annotations
@@ -46,10 +46,9 @@ def canonical_url(url: Column) -> Column:
 
 
 def _latest_response(records: DataFrame, span: int) -> DataFrame:
-    """Per revisit the id of the latest full response before it, NULL if there is none."""
+    """Per page and time of a revisit the latest full response before it, NULL if there is none."""
     at = F.unix_micros("captured_at")
     slim = records.where("url IS NOT NULL AND captured_at IS NOT NULL").select(
-        "record_id",
         canonical_url(F.col("url")).alias("page"),
         at.alias("at"),
         F.floor(at / (span * 1_000_000)).alias("span"),
@@ -60,9 +59,11 @@ def _latest_response(records: DataFrame, span: int) -> DataFrame:
     inside = slim.withColumn("found", F.max("full").over(earlier)).where("type = 'revisit'")
     before = Window.partitionBy("page").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
     spans = slim.groupBy("page", "span").agg(F.max("full").alias("last")).withColumn("carried", F.max("last").over(before))
-    return inside.join(spans, ["page", "span"]).select(
-        "record_id", F.coalesce("found", "carried")["record_id"].alias("response_id")
+    latest = F.coalesce("found", "carried")
+    answers = inside.join(spans, ["page", "span"]).select(
+        "page", "at", latest["record_id"].alias("response_id"), latest["at"].alias("response_at")
     )
+    return answers.dropDuplicates(["page", "at"])
 
 
 def _lower_keys(headers: Column) -> Column:
@@ -84,17 +85,20 @@ def resolve_revisits(records: DataFrame, *, span: int = SPAN_SECONDS) -> DataFra
     (``resolved``, ``changed`` or ``orphan``), ``response_id``, ``status``,
     ``headers`` with lower-case names, and ``body``.
     """
-    found = _latest_response(records, span).dropDuplicates(["record_id"])
+    page, at = canonical_url(F.col("url")).alias("page"), F.unix_micros("captured_at")
     revisits = records.where("type = 'revisit'").select(
-        "record_id", "url", "captured_at", _lower_keys(F.coalesce("headers", F.create_map().cast("map<string,string>"))).alias("new")
+        "record_id", "url", "captured_at", page, at.alias("at"), _lower_keys(F.coalesce("headers", F.create_map().cast("map<string,string>"))).alias("new")
     )
     responses = records.where("type = 'response' AND record_id IS NOT NULL").select(
         F.col("record_id").alias("response_id"),
+        page,
+        at.alias("response_at"),
         "status",
         _lower_keys(F.coalesce("headers", F.create_map().cast("map<string,string>"))).alias("old"),
         "body",
-    ).dropDuplicates(["response_id"])
-    joined = revisits.join(found, "record_id", "left").join(responses, "response_id", "left")
+    ).dropDuplicates(["page", "response_at", "response_id"])
+    found = revisits.join(_latest_response(records, span), ["page", "at"], "left")
+    joined = found.join(responses, ["page", "response_at", "response_id"], "left")
 
     def agrees(name: str) -> Column:
         new, old = F.col("new")[name], F.col("old")[name]

@@ -1,4 +1,5 @@
 from datetime import datetime, timedelta
+from random import Random
 
 from pyspark.sql import functions as F
 
@@ -36,6 +37,37 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert resolve_revisits(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_records_that_share_an_id_keep_their_own_pages(spark):
+    # Made-up captures; ids repeat across pages and across times.
+    rows = [
+        record(1, "response", "a.org/x", 0, None, "x"), record(1, "response", "a.org/y", 0, None, "y"),
+        record(1, "response", "a.org/y", 5, None, "later y"),
+        record(9, "revisit", "a.org/x", 2), record(9, "revisit", "a.org/y", 2), record(9, "revisit", "a.org/y", 50),
+    ]
+    got = resolve_revisits(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.url, r.captured_at, r.body) for r in got) == [
+        ("a.org/x", DAY + timedelta(hours=2), "x"), ("a.org/y", DAY + timedelta(hours=2), "y"),
+        ("a.org/y", DAY + timedelta(hours=50), "later y"),
+    ]
+
+
+def test_every_revisit_gets_what_a_search_through_all_records_finds(spark):
+    # Made-up captures of three pages at random hours, several at the same one.
+    draw = Random(7)
+    rows = [
+        record(n, draw.choice(["response", "revisit"]), f"a.org/{draw.randrange(3)}", draw.randrange(90), None, f"body {n}")
+        for n in range(200)
+    ]
+    full = [r for r in rows if r[1] == "response"]
+    expected = {
+        r[0]: max(((f[3], f[0]) for f in full if f[2] == r[2] and f[3] < r[3]), default=(None, None))[1]
+        for r in rows if r[1] == "revisit"
+    }
+    got = resolve_revisits(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.record_id: r.response_id for r in got} == expected
+    assert all(r.body == (r.response_id and f"body {r.response_id}") for r in got if r.response_id != 0)
+
+
 def test_canonical_urls(spark):
     forms = ["HTTP://www.Ex.com:80/a/?utm_source=x#f", "https://ex.com/a", "ex.com/a/", "https://ex.com/a?"]
     df = spark.createDataFrame([(u,) for u in forms + ["https://ex.com/A?b=1&gclid=2"]], "url string")
