@@ -10,10 +10,12 @@ adverts, forms or reader comments do not count.  Two kinds only seem to be such
 parts: frames, which are named after a part beside the article but hold most of
 the page's text, and headers inside the article, which hold its title.
 
-Pages are parsed one at a time inside Arrow batches, without any shuffle.
+Pages are parsed one at a time inside Arrow batches, without any shuffle.  What an
+element holds is added up in one pass over all elements, so time grows with the
+page's length, however deep it is nested.
 
 Defined results: a NULL or empty page, and one without running text, gives an
-empty text; broken and cut-off markup is read as far as it goes; repeated rows
+empty text; where all text is links, only an ``article`` or ``main`` element counts; broken and cut-off markup is read as far as it goes; repeated rows
 are extracted once each.
 """
 
@@ -71,12 +73,19 @@ def _clutter_names(value: str) -> set[str]:
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "skip", "names", "points", "held", "titled", "chars", "linked")
+    __slots__ = (
+        "tag", "parent", "skip", "names", "points", "held", "titled", "chars", "linked", "block", "whole", "clutter", "top"
+    )
 
     def __init__(self, tag: str, parent: _Node | None, skip: bool, names: set[str] = frozenset()):
         self.tag, self.parent, self.skip, self.names, self.points = tag, parent, skip, names, 0.0
         # Of all text inside: its points, whether a page title is among it, its length and that of its links.
         self.held, self.titled, self.chars, self.linked = 0.0, False, 0, 0
+        # The innermost element round its text that is no part of a line, and the outermost article.
+        self.block = parent.block if parent and tag in _INLINE_TAGS else self
+        self.whole = parent and parent.whole or (self if tag in _WHOLE_TAGS else None)
+        # Names of the parts outside the article that it is in, and the best element or sibling of it that it is in.
+        self.clutter, self.top = frozenset(), None
 
     def ancestors(self):
         node = self
@@ -91,15 +100,21 @@ class _Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [_Node("", None, False)]
+        self.nodes = self.open[:]
+        self.count: dict[str, int] = {}
         self.blocks: list[list] = []
         self.fresh = True
         self.links = 0
 
     def _close(self, tags: tuple[str, ...], until: tuple[str, ...] = ()) -> None:
+        if not any(map(self.count.get, tags)):
+            return
         for at in range(len(self.open) - 1, 0, -1):
             tag = self.open[at].tag
             if tag in tags:
-                self.links -= sum(n.tag == "a" for n in self.open[at:])
+                for node in self.open[at:]:
+                    self.count[node.tag] -= 1
+                    self.links -= node.tag == "a"
                 del self.open[at:]
                 return
             if tag in until:
@@ -124,11 +139,13 @@ class _Page(HTMLParser):
                     names |= _clutter_names(value)
                 elif name == "role":
                     skip = skip or (value or "").lower() in _SKIP_ROLES
-        if names and names <= _HEADER_NAMES and any(n.tag in _WHOLE_TAGS for n in parent.ancestors()):
+        if names and names <= _HEADER_NAMES and parent.whole:
             names = set()
         # Elements inside a line are too small to be frames.
         skip = skip or bool(names) and tag in _INLINE_TAGS
         self.open.append(_Node(tag, parent, skip, names))
+        self.nodes.append(self.open[-1])
+        self.count[tag] = self.count.get(tag, 0) + 1
         self.links += tag == "a"
 
     def handle_endtag(self, tag):
@@ -143,9 +160,7 @@ class _Page(HTMLParser):
         if self.fresh or not self.blocks:
             if not data.strip():
                 return
-            while node.tag in _INLINE_TAGS:
-                node = node.parent
-            self.blocks.append([node, [], 0])
+            self.blocks.append([node.block, [], 0])
             self.fresh = False
         block = self.blocks[-1]
         block[1].append(data)
@@ -169,22 +184,24 @@ def main_text(html: str | None) -> str:
             continue
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * max(0.0, 1 - linked / len(text))
         blocks.append((node, text, points))
-        for up in node.ancestors():
-            up.held += points
-            up.titled = up.titled or node.tag == "h1"
-            up.chars += len(text)
-            up.linked += linked
-    most = page.open[0].held / 2
-
-    def clutter(node: _Node) -> set[str]:
-        """Names of the parts outside the article that a text is in."""
-        found = set()
-        for a in node.ancestors():
-            if a.names and not (a.held > most and (a.titled or a.names <= _FRAME_NAMES)):
-                found |= a.names
-        return found
-
-    blocks = [(node, text, points, clutter(node)) for node, text, points in blocks]
+        node.held += points
+        node.titled = node.titled or node.tag == "h1"
+        node.chars += len(text)
+        node.linked += linked
+    # Elements are listed after those round them, so sums go up in one pass and names down in another.
+    for node in reversed(page.nodes[1:]):
+        up = node.parent
+        up.held += node.held
+        up.titled = up.titled or node.titled
+        up.chars += node.chars
+        up.linked += node.linked
+    most = page.nodes[0].held / 2
+    for node in page.nodes[1:]:
+        node.clutter = node.parent.clutter
+        if node.names and not (node.held > most and (node.titled or node.names <= _FRAME_NAMES)):
+            node.clutter = node.clutter | node.names
+
+    blocks = [(node, text, points, node.clutter) for node, text, points in blocks]
     scored = []
     for node, _, points, names in blocks:
         if names:
@@ -199,21 +216,27 @@ def main_text(html: str | None) -> str:
                 break
     best = max(scored, key=lambda n: n.points, default=None)
     if best is None or best.points <= 0:
-        return ""
-    whole = [n for n in best.ancestors() if n.tag in _WHOLE_TAGS]
+        # All text is links: they are the article where the page says so.
+        whole = next((n.whole for n, _, _, names in blocks if n.whole and not names), None)
+        if whole is None:
+            return ""
+    else:
+        whole = best.whole
     if whole:
-        return "\n\n".join(t for n, t, _, names in blocks if not names and any(a is whole[-1] for a in n.ancestors()))
+        return "\n\n".join(t for n, t, _, names in blocks if not names and n.whole is whole)
     least = SIBLING_SHARE * best.points
 
+    for node in page.nodes:
+        beside = node.parent is not None and node.parent is best.parent
+        node.top = node if node is best or beside else node.parent and node.parent.top
+
     def stays(node: _Node, names: set[str]) -> bool:
-        for a in node.ancestors():
-            if a is best:
-                # A header inside the article has its title; one of the whole page does not.
-                return not names or names <= _HEADER_NAMES and best.tag not in ("", "html", "body")
-            if a.parent is best.parent and a.parent is not None:
-                few_links = a.linked <= LINK_SHARE * a.chars
-                return not names and (a.points >= least or few_links or a.tag in ("p", *_HEADINGS))
-        return False
+        a = node.top
+        if a is best:
+            # A header inside the article has its title; one of the whole page does not.
+            return not names or names <= _HEADER_NAMES and best.tag not in ("", "html", "body")
+        few_links = a is not None and a.linked <= LINK_SHARE * a.chars
+        return a is not None and not names and (a.points >= least or few_links or a.tag in ("p", *_HEADINGS))
 
     return "\n\n".join(t for n, t, _, names in blocks if stays(n, names))
 

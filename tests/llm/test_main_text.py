@@ -1,3 +1,5 @@
+import time
+
 from lakecart.llm.main_text import extract_main_text, main_text
 
 # A made-up page with the usual clutter round an article.
@@ -53,3 +55,21 @@ def test_odd_rows(spark):
     assert got == [(1, ""), (2, ""), (3, "plain text"), (4, "cut &am"), (4, "cut &am"),
                    (5, ("long, " * 50_000).strip()), (6, "end")]
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_an_article_of_links_only_is_kept():
+    page = "<nav><a href=n>Home</a></nav><article><p><a href=x>All of this is a link.</a></p></article>"
+    assert main_text(page) == "All of this is a link."
+    assert main_text("<div><a href=x>Only a link</a></div>") == ""
+
+
+def test_time_grows_in_step_with_unclosed_elements():
+    def seconds(n):
+        # A made-up page whose elements are never closed.
+        page = "<div><span>some words, and more " * n
+        start = time.process_time()
+        assert main_text(page).count("some words") == n
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(16_000) < 12 * max(seconds(4_000), 0.02)
