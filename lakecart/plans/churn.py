@@ -95,14 +95,19 @@ def train(orders: DataFrame, clicks: DataFrame, score_at: dt.datetime, horizon_d
         own = with_outcome(snapshot(orders, clicks, at), orders, at, end, score_at)
         rows = own if rows is None else rows.union(own)
     # Stored, as fitting reads the rows many times.
-    rows = Workspace(orders.sparkSession, "churn").store(rows.withColumn("label", F.col("churned").cast("double")), "training")
+    work = Workspace(orders.sparkSession, "churn")
+    rows = work.store(rows.withColumn("label", F.col("churned").cast("double")), "training")
     if rows.select("label").distinct().count() < 2:
         return None
-    return Pipeline(stages=[
+    fitted = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
         LogisticRegression(regParam=0.01),
     ]).fit(rows)
+    # A fitted model keeps its training summary, and with it the session, which cannot be
+    # sent to tasks once a query of the session was observed.  A saved model has no summary.
+    fitted.save(f"{work.path}/model")
+    return PipelineModel.load(f"{work.path}/model")
 
 
 def score(model: PipelineModel | None, rows: DataFrame) -> DataFrame:

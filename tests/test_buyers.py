@@ -9,7 +9,7 @@ from itertools import permutations
 
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.sql import functions as F
+from pyspark.sql import Observation, functions as F
 
 from lakecart.jobs.buyers import rfm_scores as rfm_job, train_churn_model
 from lakecart.operators import affinity
@@ -85,3 +85,22 @@ def test_churn_model_is_saved_and_ignores_later_rows(spark, sf001, scratch, monk
         for rows in (orders, orders + later)
     ]
     assert chances[0] == chances[1] and set(chances[0]) == {"A", "B"}
+
+
+def test_new_churn_model_scores_after_an_observed_query(spark):
+    counts = Observation("counts")
+    spark.range(5).observe(counts, F.count(F.lit(1)).alias("rows")).collect()
+    assert counts.get == {"rows": 5}
+
+    # Made-up buyers: those with an even number order again within the horizon.
+    at = dt.datetime(2026, 1, 2)
+    rows = [
+        (f"C{k}", f"O{k}-{turn}", day, day.date(), 10.0 + k)
+        for k in range(20) for turn in range(2)
+        for day in [at - dt.timedelta(days=300 + k - turn * (150 if k % 2 == 0 else 1))]
+    ]
+    orders = spark.createDataFrame(rows, "customer_id string, order_id string, order_timestamp timestamp, drop_date date, order_total double")
+    clicks = spark.createDataFrame([], "customer_id string, time timestamp, received_at timestamp")
+    model = churn.train(orders, clicks, at.replace(tzinfo=dt.timezone.utc))
+    scored = churn.score(model, churn.snapshot(orders, clicks, at)).collect()
+    assert len(scored) == 20 and all(0 <= r.churn_probability <= 1 for r in scored)
