@@ -108,3 +108,23 @@ def test_sketches_never_differ_more_than_their_sets():
         apart = next(nc._bits_apart([nc._sketch(one)], [nc._sketch(two)]))[0]
         assert apart <= len(np.setxor1d(one, two))
         assert apart == 0 or shared != size or size != other
+
+
+def test_texts_are_picked_where_they_are_read(spark):
+    ids = spark.range(0, 50_000, 7).toDF("doc_id")
+    chosen = nc._id_filter(ids, ids.count())
+    texts = spark.range(50_000).selectExpr("xxhash64(id) AS hash", "CAST(id AS string) AS text").union(spark.sql("SELECT NULL, 'no id'"))
+    got = {r.text for r in texts.mapInArrow(lambda batches: nc._picked(batches, chosen), "text string").collect()}
+    assert got >= {str(k) for k in range(0, 50_000, 7)} | {"no id"}
+    assert len(got) < 50_000 * 0.25
+
+
+def test_joins_do_not_shuffle_packed_texts(spark):
+    work = Workspace(spark, "test")
+    packed = work.store_by(spark.range(1000).selectExpr("id AS node", "repeat('x', 100) AS packed").dropDuplicates(["node"]), "packed", "node")
+    pairs = work.store(spark.range(500).selectExpr("id AS node", "id + 1 AS other"), "pairs")
+    joined = pairs.hint("merge").join(packed, "node")
+    assert joined.count() == 500
+    assert joined._jdf.queryExecution().sparkPlan().toString().count("SortMergeJoin") == 1
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    work.drop("packed")
