@@ -5,13 +5,16 @@ and all but the last return them with their columns unchanged.  ``run`` does
 all stages and returns the packed pieces.
 
 Stages number the rows they read, so that rows which share a document id are
-still judged one by one; NULL ids and texts are allowed everywhere.  The
-numbered rows are stored before use: Spark may split the same files in another
-way at the next reading, which would give the numbers to other rows.
+still judged one by one; NULL ids and texts are allowed everywhere.  A number
+stands for a row's file and its place there, so it stays the same however Spark
+splits the files at the next reading, and no copy of the texts is needed.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +27,26 @@ from lakecart.llm.packing import pack, tokenised_pieces
 from lakecart.llm.toxicity import fit_severity
 from lakecart.session import Workspace, configure
 
-_ROW = "_row"
+_ROW, _FILE, _PLACE = "_row", "_file", "_place"
 
 
 def _numbered(docs: DataFrame, work: Workspace) -> DataFrame:
-    """The rows with a number each, stored so that every reading finds the same numbers."""
+    """The rows with a number each, the same at every reading.
+
+    Only documents that are not simply whole Parquet files, each read once, are
+    stored to keep their numbers.
+    """
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias(_FILE), F.col("_metadata.row_index").alias(_PLACE))
+    except AnalysisException:
+        placed = None
+    if placed is not None:
+        files = placed.groupBy(_FILE).agg(F.count(F.lit(1)).alias("rows"), F.max(_PLACE).alias("last")).orderBy(_FILE).collect()
+        if all(f.rows == f.last + 1 for f in files):
+            firsts = [(f[_FILE], first) for f, first in zip(files, accumulate((f.rows for f in files), initial=0))]
+            firsts = docs.sparkSession.createDataFrame(firsts, f"{_FILE} string, {_ROW} long")
+            numbered = placed.join(F.broadcast(firsts), _FILE)
+            return numbered.withColumn(_ROW, F.col(_ROW) + F.col(_PLACE)).drop(_FILE, _PLACE)
     return work.store(docs.withColumn(_ROW, F.monotonically_increasing_id()), "rows")
 
 

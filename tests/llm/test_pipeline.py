@@ -1,9 +1,13 @@
+import hashlib
 import os
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lakecart.llm.shingles import shingle_sets
+from lakecart.session import checkpoint_root
 
 
 def test_each_stage_drops_what_it_should_and_keeps_the_rest(spark, data_root, tmp_path):
@@ -51,3 +55,28 @@ def test_rows_keep_their_numbers_when_files_are_split_anew(spark, tmp_path, stag
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
     assert sorted(r.text for r in kept.collect()) == left
+
+
+@pytest.mark.parametrize("stage", ["drop_exact_copies", "drop_near_copies", "drop_benchmark_leaks"])
+def test_stages_write_no_copy_of_the_texts(spark, tmp_path, stage):
+    # Made-up texts of random words, which no compression makes small.
+    texts = [" ".join(hashlib.sha256(b"%d %d" % (i, k)).hexdigest() for k in range(50)) for i in range(200)]
+    path = f"{tmp_path}/documents.parquet"
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3).write.parquet(path)
+    spark.createDataFrame([(1, texts[7])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    left = getattr(corpus_pipeline, stage)(spark, spark.read.parquet(path), str(tmp_path)).count()
+    assert left == len(texts) - (stage == "drop_benchmark_leaks")
+    written = [f for d in set(os.listdir(root)) - before for f in Path(root, d).rglob("*.parquet")]
+    assert written and sum(f.stat().st_size for f in written) < 0.3 * sum(f.stat().st_size for f in Path(path).glob("*.parquet"))
+
+
+def test_rows_that_a_query_repeats_are_judged_one_by_one(spark, tmp_path):
+    path = f"{tmp_path}/documents.parquet"
+    spark.createDataFrame([(1, "one text"), (2, "another text")], "doc_id long, text string").write.parquet(path)
+    docs = spark.read.parquet(path)
+    twice = docs.withColumn("copy", F.explode(F.array(F.lit(1), F.lit(2)))).drop("copy")
+    for repeated in (twice, docs.union(docs)):
+        kept = corpus_pipeline.drop_exact_copies(spark, repeated, str(tmp_path)).collect()
+        assert sorted(r.doc_id for r in kept) == [1, 2]
