@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from tokenizers import Tokenizer
 
+from lakecart.llm import packing
 from lakecart.llm.packing import pack, plan_packing, tokenised_pieces
 from lakecart.session import Workspace
 
@@ -68,3 +69,23 @@ def test_plans_are_close_to_the_lower_bound(seed):
     assert placed == histogram
     sequences = max(first + runs for _, _, runs, _, first, _ in plan)
     assert sequences <= 1.001 * sum(k * n for k, n in histogram.items()) / 4096 + 1
+
+
+def test_words_share_parts_whatever_their_case_and_punctuation():
+    words = packing._Words(VOCABULARY)
+    texts = ["Rivière*** rivière&&& RIVIÈRE, rivière's 10", "rivière"]
+    want = [words.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert list(words.ids(texts)) == [struct.pack(f"<{len(ids)}I", *ids) for ids in want]
+    assert set(words.parts) == {"rivière", "***", "&&&", ",", "'s", "0", "1"}
+
+
+def test_ids_stay_right_when_known_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(packing, "CACHE_WORDS", 50)
+    words = packing._Words(VOCABULARY)
+    # Made-up texts that repeat some words of earlier ones, with characters that need care.
+    rng = random.Random(11)
+    pool = [*"abcSTé09 '.,$<|>ΣİḴ½\x1c\x85\xa0", "<|endoftext|>", "<|EndOfText|>", "'S", "'ll", " "]
+    texts = ["the same words " + "".join(rng.choices(pool, k=rng.randint(0, 20))) for _ in range(2000)]
+    for text, ids in zip(texts, words.ids(texts)):
+        want = words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert ids == struct.pack(f"<{len(want)}I", *want), text
